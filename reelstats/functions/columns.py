@@ -119,7 +119,7 @@ def date_text_to_epoch(text: Column | str) -> Column:
     error, whatever the session's ANSI setting; NULL stays NULL.
     """
     c = _col(text)
-    parsed = F.try_to_date(c, F.lit("M/d/yyyy"))
+    parsed = F.try_to_date(c, "M/d/yyyy")
     return (F.when(c.isNull(), F.lit(None).cast("long"))
              .when(parsed.isNull(),
                    F.raise_error(F.concat(F.lit("impossible date: "), c)).cast("long"))
