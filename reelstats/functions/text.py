@@ -20,11 +20,20 @@ def _normalize_one(text):
     return " ".join(folded.split())
 
 
-@F.pandas_udf("string")
-def _normalize_tag_udf(texts: pd.Series) -> pd.Series:
+def _normalize_series(texts: pd.Series) -> pd.Series:
     return texts.map(_normalize_one, na_action="ignore")
 
 
+_UDF = []
+
+
+def _normalize_tag_udf():
+    """The pandas UDF, created on first use (creating it needs an active session)."""
+    if not _UDF:
+        _UDF.append(F.pandas_udf(_normalize_series, "string"))
+    return _UDF[0]
+
+
 def normalize_tag(tag: Column | str = "tag") -> Column:
     """Normalized form of a tag, NULL for NULL or blank text.
 
@@ -34,5 +43,5 @@ def normalize_tag(tag: Column | str = "tag") -> Column:
     full-width letters and extra spaces therefore no longer matter.
     """
     c = F.col(tag) if isinstance(tag, str) else tag
-    norm = _normalize_tag_udf(c)
+    norm = _normalize_tag_udf()(c)
     return F.when(norm != F.lit(""), norm)
