@@ -65,6 +65,18 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def feed_path(location: str, name: str) -> str:
+    """Path of table ``name`` for a streaming read.
+
+    Spark's file stream source needs a folder or a glob pattern; the last
+    character is written as a one-letter class, which turns the path into a
+    pattern that matches the table whether it is one file or a folder of
+    part files.
+    """
+    path = table_path(location, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Bind ``df`` to ``schema`` by column name.
 
