@@ -14,9 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.sources.workspace import shared_root
+
+_PART = ["_chunk", "_local"]
+
 
 def _runs(df: DataFrame, part: list[str], start: str, end: str, gap: int, out: str) -> DataFrame:
-    """Number each row's run: a new run starts where ``start`` exceeds the last ``end`` by more than gap."""
+    """Number runs: a new run starts where ``start`` exceeds every earlier ``end`` by more than gap."""
     w = Window.partitionBy(*part).orderBy(start, end)
     prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
     new_run = (prev_end.isNull() | (F.col(start) - prev_end > F.lit(gap))).cast("int")
@@ -25,6 +29,24 @@ def _runs(df: DataFrame, part: list[str], start: str, end: str, gap: int, out: s
               .drop("_new"))
 
 
+def _local_sessions(events: DataFrame, key: str, ts: str, gap: int, chunk_seconds: int) -> DataFrame:
+    """Events numbered by their session inside each (key, time chunk)."""
+    if gap < 0:
+        raise ValueError("gap must not be negative")
+    chunk_len = max(int(chunk_seconds), 1)
+    rows = (events.withColumn("_chunk", F.floor(F.col(ts) / F.lit(chunk_len)))
+                  .withColumn("_end", F.col(ts)))
+    return _runs(rows, [key, "_chunk"], ts, "_end", gap, "_local").drop("_end")
+
+
+def _session_starts(partial: DataFrame, key: str, gap: int) -> DataFrame:
+    """Map each partial session (key, chunk, local) to the start of its whole session."""
+    merged = _runs(partial, [key], "_p_start", "_p_end", gap, "_global")
+    return (merged.withColumn("session_start",
+                              F.min("_p_start").over(Window.partitionBy(key, "_global")))
+            .select(key, *_PART, "session_start"))
+
+
 def sessionize(events: DataFrame, key: str, ts: str, gap: int,
                chunk_seconds: int = 86400) -> DataFrame:
     """Label each event with its session: returns ``events`` plus ``session_start``.
@@ -32,27 +54,32 @@ def sessionize(events: DataFrame, key: str, ts: str, gap: int,
     ``session_start`` is the least timestamp of the session, which identifies
     it within the key.  Events with equal timestamps share a session.
     """
-    if gap < 0:
-        raise ValueError("gap must not be negative")
-    chunk_len = max(int(chunk_seconds), 1)
-    rows = events.withColumn("_chunk", F.floor(F.col(ts) / F.lit(chunk_len)))
-    # Step 1: sessions inside each (key, chunk).
-    local = _runs(rows.withColumn("_end", F.col(ts)), [key, "_chunk"], ts, "_end", gap, "_local")
-    partial = (local.groupBy(key, "_chunk", "_local")
+    local = _local_sessions(events, key, ts, gap, chunk_seconds)
+    partial = (local.groupBy(key, *_PART)
                .agg(F.min(ts).alias("_p_start"), F.max(ts).alias("_p_end")))
-    # Step 2: join partial sessions whose gap across a chunk border is small.
-    merged = _runs(partial, [key], "_p_start", "_p_end", gap, "_global")
-    starts = (merged.withColumn("session_start", F.min("_p_start").over(
-                  Window.partitionBy(key, "_global")))
-              .select(key, "_chunk", "_local", "session_start"))
-    return local.join(starts, [key, "_chunk", "_local"]).drop("_chunk", "_local", "_end")
+    return local.join(_session_starts(partial, key, gap), [key, *_PART]).drop(*_PART)
 
 
 def session_summary(events: DataFrame, key: str, ts: str, gap: int,
                     item: str | None = None, chunk_seconds: int = 86400) -> DataFrame:
-    """One row per session: key, session_start, session_end, event_count[, item_count]."""
-    labelled = sessionize(events, key, ts, gap, chunk_seconds)
-    aggs = [F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("event_count")]
-    if item is not None:
+    """One row per session: key, session_start, session_end, event_count[, item_count].
+
+    Events are reduced per (partial session, item) once and the reduction is
+    checkpointed to the session's checkpoint folder; both the session
+    boundaries and the final counts read it, so the events are scanned,
+    shuffled and sorted a single time, and a lost executor does not send the
+    job back to the raw events.
+    """
+    shared_root(events.sparkSession)   # makes sure a checkpoint folder is set
+    local = _local_sessions(events, key, ts, gap, chunk_seconds)
+    items = [item] if item else []
+    reduced = (local.groupBy(key, *_PART, *items)
+               .agg(F.min(ts).alias("_s"), F.max(ts).alias("_e"), F.count(F.lit(1)).alias("_n"))
+               .checkpoint(eager=True))
+    partial = (reduced.groupBy(key, *_PART)
+               .agg(F.min("_s").alias("_p_start"), F.max("_e").alias("_p_end")))
+    labelled = reduced.join(_session_starts(partial, key, gap), [key, *_PART])
+    aggs = [F.max("_e").alias("session_end"), F.sum("_n").alias("event_count")]
+    if item:
         aggs.append(F.count_distinct(item).alias("item_count"))
     return labelled.groupBy(key, "session_start").agg(*aggs)
