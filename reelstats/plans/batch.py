@@ -14,10 +14,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.functions.columns import midnight_epoch
 from reelstats.plans import reports
+from reelstats.plans.shared import movie_rating_totals
 from reelstats.sources.csv_sink import write_single_csv
 from reelstats.sources.tables import Catalog, table_path
-from reelstats.sources.workspace import run_folder
+from reelstats.sources.workspace import run_folder, shared_root
 
 REPORT_NAMES = [f"question_{k}" for k in range(1, 8)]
 
@@ -31,17 +33,34 @@ def detect_format(spark: SparkSession, location: str) -> str:
         return "csv"
 
 
-def report_frames(catalog: Catalog) -> list[DataFrame]:
-    """The seven reports, in question order, with the job's fixed parameters."""
+def report_frames(catalog: Catalog, begin: str = reports.DEFAULT_BEGIN,
+                  end: str = reports.DEFAULT_END) -> list[DataFrame]:
+    """The seven reports, in question order, with the job's fixed parameters.
+
+    The rating feed is read once: it is reduced to totals per (movie, inside
+    the date range or not), and that catalog-sized table is checkpointed to
+    the session's checkpoint folder.  Reports 3, 4 and 7 are derived from it.
+    """
     movies, ratings, tags = catalog.movies, catalog.ratings, catalog.tags
+    lo, hi = midnight_epoch(begin), midnight_epoch(end)
+    shared_root(catalog.spark)   # makes sure a checkpoint folder is set
+    split = movie_rating_totals(
+        ratings.select("movieId", "rating",
+                       F.coalesce(F.col("timestamp").between(F.lit(lo), F.lit(hi)), F.lit(False))
+                       .alias("in_range")),
+        "in_range").checkpoint(eager=True)
+    per_movie = (split.groupBy("movieId")
+                 .agg(F.sum("rating_count").alias("rating_count"),
+                      F.sum("rating_sum").alias("rating_sum")))
+    in_range = split.filter(F.col("in_range")).select("movieId", F.col("row_count").alias("rating_count"))
     return [
         reports.releases_per_year(movies),
         reports.avg_genres_per_movie(movies),
-        reports.genres_by_rating(ratings, movies),
-        reports.top_genre_combinations(ratings, movies, 3),
+        reports.genre_means(per_movie, movies),
+        reports.top_combinations(per_movie, movies, 3),
         reports.movies_tagged_count(tags, "comedy"),
         reports.movies_per_genre(movies),
-        reports.popular_movies_in_range(ratings, movies, "03/05/2012", "08/27/2012", 10),
+        reports.most_rated_with_titles(in_range, movies, 10),
     ]
 
 

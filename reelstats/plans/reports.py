@@ -73,7 +73,11 @@ def genres_by_rating(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     reduced to sums and counts per movie, so the join to the catalog is
     bounded by the number of movies, not ratings.
     """
-    per_movie = movie_rating_totals(ratings.select("movieId", "rating"))
+    return genre_means(movie_rating_totals(ratings.select("movieId", "rating")), movies)
+
+
+def genre_means(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`genres_by_rating` from per-movie totals (movieId, rating_count, rating_sum)."""
     return (per_movie.join(exact_movie_genres(movies), "movieId")
             .groupBy("genre")
             .agg(F.sum("rating_sum").alias("rating_sum"),
@@ -96,9 +100,8 @@ ORDER BY avg_rating DESC, g.genre
 
 # -- 4: top genre combinations ----------------------------------------------
 
-def genre_combination_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Mean rating per whole genres text (NULL is one group), over catalogued movies."""
-    per_movie = movie_rating_totals(ratings.select("movieId", "rating"))
+def genre_combination_means(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
+    """Mean rating per whole genres text (NULL is one group) from per-movie totals."""
     return (per_movie.join(movies.select("movieId", "genres"), "movieId")
             .groupBy("genres")
             .agg(F.sum("rating_sum").alias("rating_sum"),
@@ -113,7 +116,12 @@ def top_genre_combinations(ratings: DataFrame, movies: DataFrame, n: int = 3) ->
     Token order and case make different combinations; ties go to the smaller
     text, with NULL last.  The result for ``n`` is a prefix of that for n + 1.
     """
-    return top_n(genre_combination_means(ratings, movies),
+    return top_combinations(movie_rating_totals(ratings.select("movieId", "rating")), movies, n)
+
+
+def top_combinations(per_movie: DataFrame, movies: DataFrame, n: int = 3) -> DataFrame:
+    """:func:`top_genre_combinations` from per-movie totals."""
+    return top_n(genre_combination_means(per_movie, movies),
                  [F.desc("avg_rating"), F.asc_nulls_last("genres")], n)
 
 
@@ -195,6 +203,11 @@ def popular_movies_in_range(ratings: DataFrame, movies: DataFrame,
     counts = (ratings.filter(F.col("timestamp").between(F.lit(lo), F.lit(hi)))
               .groupBy("movieId")
               .agg(F.count(F.lit(1)).alias("rating_count")))
+    return most_rated_with_titles(counts, movies, n)
+
+
+def most_rated_with_titles(counts: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` of (movieId, rating_count), ties by movieId, then title and genres attached."""
     top = top_n(counts, [F.desc("rating_count"), F.asc("movieId")], n)
     # The top-n side holds at most n rows, so broadcasting it is always safe.
     return (F.broadcast(top).join(movies.select("movieId", "title", "genres"), "movieId")
