@@ -211,18 +211,17 @@ FROM r WHERE rk <= 3
 def user_genre_preferences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's rating count and mean rating per genre.
 
-    Ratings are reduced per (user, movie) first; the join to the genres of the
-    movie is salted for movies that hold a large share of the pairs.
+    Rating rows meet the genres of their movie through a join salted for
+    movies that hold a large share of the rows; the (user, genre) totals are
+    then aggregated partially before their shuffle.  Reducing per (user,
+    movie) first would cost a shuffle of the whole feed for almost no
+    reduction, since a user rarely rates a movie twice.
     """
-    pairs = movie_rating_totals(
-        ratings.filter(F.col("rating").isNotNull()).select("userId", "movieId", "rating"), "userId")
-    hot = frequent_keys(pairs, "movieId")
-    joined = salted_join(pairs.select("userId", "movieId", "rating_count", "rating_sum"),
-                         clean_movie_genres(movies), "movieId", "inner", hot)
+    rated = ratings.filter(F.col("rating").isNotNull()).select("userId", "movieId", "rating")
+    hot = frequent_keys(rated, "movieId")
+    joined = salted_join(rated, clean_movie_genres(movies), "movieId", "inner", hot)
     return (joined.groupBy("userId", "genre")
-            .agg(F.sum("rating_count").alias("rating_count"),
-                 F.sum("rating_sum").alias("rating_sum"))
-            .select("userId", "genre", "rating_count", mean_of().alias("avg_rating")))
+            .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating")))
 
 
 USER_GENRE_PREFERENCES_SQL = """
