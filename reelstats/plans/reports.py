@@ -19,7 +19,9 @@ from reelstats.functions.columns import (
     midnight_epoch, release_year)
 from reelstats.operators.ranking import top_n
 from reelstats.plans.shared import exact_movie_genres, mean_of, movie_rating_totals
+from reelstats.sources.csv_sink import write_and_read_back
 from reelstats.sources.tables import Catalog
+from reelstats.sources.workspace import run_folder
 
 DEFAULT_BEGIN = "03/05/2012"
 DEFAULT_END = "08/27/2012"
@@ -238,36 +240,46 @@ SELECT DISTINCT unnest(string_split(genres, '|')) AS genre FROM movies
 
 
 # -- jobs over a data folder -------------------------------------------------
+#
+# Each report job writes its rows as one header CSV file into its own
+# question folder under a new run folder of the session's shared root, and
+# returns the rows read back from that file.
+
+def _write_report(spark: SparkSession, frame: DataFrame, number: int) -> DataFrame:
+    folder = f"{run_folder(spark, 'reports')}/question_{number}"
+    return write_and_read_back(spark, frame, folder, keep_order=True)
+
 
 def run_releases_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return releases_per_year(Catalog(spark, data_dir).movies)
+    return _write_report(spark, releases_per_year(Catalog(spark, data_dir).movies), 1)
 
 
 def run_avg_genres_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    return avg_genres_per_movie(Catalog(spark, data_dir).movies)
+    return _write_report(spark, avg_genres_per_movie(Catalog(spark, data_dir).movies), 2)
 
 
 def run_genres_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Catalog(spark, data_dir)
-    return genres_by_rating(c.ratings, c.movies)
+    return _write_report(spark, genres_by_rating(c.ratings, c.movies), 3)
 
 
 def run_top_genre_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Catalog(spark, data_dir)
-    return top_genre_combinations(c.ratings, c.movies, 3)
+    return _write_report(spark, top_genre_combinations(c.ratings, c.movies, 3), 4)
 
 
 def run_movies_tagged_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return movies_tagged_count(Catalog(spark, data_dir).tags, "comedy")
+    return _write_report(spark, movies_tagged_count(Catalog(spark, data_dir).tags, "comedy"), 5)
 
 
 def run_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return movies_per_genre(Catalog(spark, data_dir).movies)
+    return _write_report(spark, movies_per_genre(Catalog(spark, data_dir).movies), 6)
 
 
 def run_popular_movies_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Catalog(spark, data_dir)
-    return popular_movies_in_range(c.ratings, c.movies, DEFAULT_BEGIN, DEFAULT_END, 10)
+    return _write_report(
+        spark, popular_movies_in_range(c.ratings, c.movies, DEFAULT_BEGIN, DEFAULT_END, 10), 7)
 
 
 def run_distinct_genres(spark: SparkSession, data_dir: str) -> DataFrame:

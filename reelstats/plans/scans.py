@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.sources.csv_sink import read_single_csv, write_single_csv
+from reelstats.sources.csv_sink import write_and_read_back
 from reelstats.sources.tables import Catalog
 from reelstats.sources.workspace import run_folder
 
@@ -41,16 +41,10 @@ SCAN_GENOME_SCORES_SQL = "SELECT movieId, tagId, relevance FROM genome_scores"
 SCAN_GENOME_TAGS_SQL = "SELECT tagId, tag FROM genome_tags"
 
 
-def sink_and_read_back(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as one header CSV file into ``folder`` and read it back with its schema."""
-    write_single_csv(df, folder)
-    return read_single_csv(spark, folder, df.schema)
-
-
 def run_sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie catalog written as one CSV file and read back."""
     movies = Catalog(spark, data_dir).movies
-    return sink_and_read_back(spark, movies, run_folder(spark, "sink_csv") + "/movies")
+    return write_and_read_back(spark, movies, run_folder(spark, "sink_csv") + "/movies")
 
 
 SINK_CSV_SQL = SCAN_MOVIES_SQL

@@ -55,3 +55,10 @@ def read_single_csv(spark: SparkSession, folder: str, schema: T.StructType) -> D
             c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
         cols.append(c.alias(field.name))
     return raw.select(cols)
+
+
+def write_and_read_back(spark: SparkSession, df: DataFrame, folder: str,
+                        keep_order: bool = False) -> DataFrame:
+    """Write ``df`` with :func:`write_single_csv` and return the folder read back with its schema."""
+    write_single_csv(df, folder, keep_order)
+    return read_single_csv(spark, folder, df.schema)
