@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Marker for a quoted empty field on read-back.  Spark's reader would
-# otherwise turn "" into NULL, losing the difference between the two.
-_EMPTY_MARK = "\ue000"
+from reelstats.sources.tables import read_csv_table
 
 
 def write_single_csv(df: DataFrame, folder: str, keep_order: bool = False) -> None:
@@ -39,22 +36,7 @@ def read_single_csv(spark: SparkSession, folder: str, schema: T.StructType) -> D
 
     Empty strings and NULLs come back as they were written.
     """
-    raw = (spark.read.schema(schema)
-           .option("header", True)
-           .option("quote", '"')
-           .option("escape", '"')
-           .option("multiLine", True)
-           .option("emptyValue", _EMPTY_MARK)
-           .option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False)
-           .csv(folder))
-    cols = []
-    for field in schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
-        cols.append(c.alias(field.name))
-    return raw.select(cols)
+    return read_csv_table(spark, folder, "", schema=schema)
 
 
 def write_and_read_back(spark: SparkSession, df: DataFrame, folder: str,

@@ -102,22 +102,39 @@ def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), SCHEMAS[name])
 
 
+# Marker for a quoted empty CSV field while reading.  Spark's reader would
+# otherwise turn "" into NULL, losing the difference between the two.
+EMPTY_MARK = "\ue000"
+
+
+def restore_empty_strings(df: DataFrame) -> DataFrame:
+    """Turn the empty-field marker back into '' in every string column."""
+    return df.select([
+        (F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
+         if isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
+        for f in df.schema.fields])
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str,
-                   escape: str = '"') -> DataFrame:
+                   escape: str = '"', schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV export with one header line, binding columns by position.
 
     The header's names are ignored, malformed fields become NULL, extra
-    fields are dropped.  ``escape='"'`` reads RFC 4180 quoting (inner quotes
-    doubled); pass ``escape='\\\\'`` for backslash-escaped files.
+    fields are dropped.  A quoted empty field ("") is the empty string and an
+    unquoted empty field is NULL.  ``escape='"'`` reads RFC 4180 quoting
+    (inner quotes doubled); pass ``escape='\\\\'`` for backslash-escaped files.
     """
-    return (spark.read.schema(SCHEMAS[name])
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("escape", escape)
-            .option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    raw = (spark.read.schema(schema or SCHEMAS[name])
+           .option("header", True)
+           .option("mode", "PERMISSIVE")
+           .option("quote", '"')
+           .option("escape", escape)
+           .option("multiLine", True)
+           .option("emptyValue", EMPTY_MARK)
+           .option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
+    return restore_empty_strings(raw)
 
 
 def read_table(spark: SparkSession, location: str, name: str,

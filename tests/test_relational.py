@@ -152,3 +152,35 @@ def test_sort_order_is_binary(spark):
                                SCHEMAS["movies"])
     assert [r.movieId for r in rel.sort_asc(df).collect()] == [4, 3, 2, 1]
     assert [r.movieId for r in rel.sort_desc(df).collect()] == [2, 1, 4, 3]
+
+
+def test_release_year_rules(spark):
+    from reelstats.plans.reports import releases_per_year
+    # Made-up titles: two years, a span, square brackets, five digits, an alias.
+    titles = ["X (1984) (2001)", "Long Season (2007-2013)", "Garden [1999]", "Odd (19995)",
+              "Harbor, The (1995)", "Alias (Other Name) (1995)", "  lower case (2010)  ", "No Year"]
+    movies = spark.createDataFrame([(i, t, "Drama") for i, t in enumerate(titles)], SCHEMAS["movies"])
+    assert [tuple(r) for r in releases_per_year(movies).collect()] == [(1984, 1), (1995, 2), (2010, 1)]
+    labels = [r.year_label for r in scalars.extract_regex(movies).orderBy("movieId").collect()]
+    assert labels == ["(1984)", "", "", "", "(1995)", "(1995)", "(2010)", ""]
+
+
+def test_combination_ties_go_to_the_smaller_text_with_null_last(spark):
+    from reelstats.plans.reports import top_genre_combinations
+    movies = spark.createDataFrame([(1, "a", "B"), (2, "b", None), (3, "c", "A"), (4, "d", "C")],
+                                   SCHEMAS["movies"])
+    ratings = spark.createDataFrame([(1, m, 4.0, 0) for m in (1, 2, 3, 4)], SCHEMAS["ratings"])
+    got = [r.genres for r in top_genre_combinations(ratings, movies, 4).collect()]
+    assert got == ["A", "B", "C", None]
+
+
+def test_all_tables_read_back_from_a_csv_export(spark, odd_dir, scratch):
+    from reelstats.sources.tables import CSV_FILES, Catalog
+    parquet = Catalog(spark, odd_dir)
+    for name, file_name in CSV_FILES.items():
+        write_single_csv(parquet.table(name), os.path.join(scratch, file_name))
+    csv = Catalog(spark, scratch, fmt="csv")
+    for name in CSV_FILES:
+        got, want = csv.table(name), parquet.table(name)
+        assert got.schema == want.schema
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
