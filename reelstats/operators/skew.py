@@ -65,3 +65,17 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
         SALT, F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1)))
                          .otherwise(F.array(F.lit(0)))))
     return big_salted.join(small_salted, [key, SALT], how).drop(SALT)
+
+
+def lookup_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                max_broadcast_rows: int = 1_000_000, salts: int = 32) -> DataFrame:
+    """Join a large table to a lookup table on ``key``, choosing the plan by a size check.
+
+    The lookup side is counted first.  Up to ``max_broadcast_rows`` rows it is
+    broadcast, so the large side is neither shuffled nor exposed to key skew.
+    Beyond that, the join shuffles both sides and the large side's hot keys
+    (:func:`frequent_keys`) are salted (:func:`salted_join`).
+    """
+    if small.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), key, how)
+    return salted_join(big, small, key, how, frequent_keys(big, key), salts)

@@ -4,7 +4,8 @@ The feed is the largest table and is skewed (one movie may hold a large share
 of all rows; user activity is heavy-tailed).  The analyses therefore reduce
 rating rows per movie or per (movie, period) with partial aggregation before
 any join to the catalog, and route the few row-level joins through
-:func:`reelstats.operators.skew.salted_join`.
+:func:`reelstats.operators.skew.lookup_join`, which broadcasts a catalog
+of checked size or else salts the hot movies of a shuffle join.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from reelstats.functions.columns import (
     SECONDS_PER_DAY, epoch_month, epoch_year, has_release_year, movie_genre_set, release_year)
 from reelstats.operators.ranking import top_k_per_group, top_n
 from reelstats.operators.sessions import session_summary
-from reelstats.operators.skew import frequent_keys, salted_join
+from reelstats.operators.skew import lookup_join
 from reelstats.plans.relational import rating_counts
 from reelstats.plans.shared import clean_movie_genres, exact_movie_genres, mean_of, movie_rating_totals
 from reelstats.sources.tables import SCHEMAS, Catalog
@@ -211,15 +212,15 @@ FROM r WHERE rk <= 3
 def user_genre_preferences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's rating count and mean rating per genre.
 
-    Rating rows meet the genres of their movie through a join salted for
-    movies that hold a large share of the rows; the (user, genre) totals are
-    then aggregated partially before their shuffle.  Reducing per (user,
+    Rating rows meet the genres of their movie through a size-checked lookup
+    join (broadcast when the catalog is small, salted for hot movies
+    otherwise); the (user, genre) totals are then aggregated partially before
+    their shuffle.  Reducing per (user,
     movie) first would cost a shuffle of the whole feed for almost no
     reduction, since a user rarely rates a movie twice.
     """
     rated = ratings.filter(F.col("rating").isNotNull()).select("userId", "movieId", "rating")
-    hot = frequent_keys(rated, "movieId")
-    joined = salted_join(rated, clean_movie_genres(movies), "movieId", "inner", hot)
+    joined = lookup_join(rated, clean_movie_genres(movies), "movieId", "inner")
     return (joined.groupBy("userId", "genre")
             .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating")))
 
@@ -327,8 +328,7 @@ def check_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     rows = ratings.select(*RATING_COLUMNS)
     known = movies.select("movieId").distinct().withColumn("_known", F.lit(True))
-    hot = frequent_keys(rows, "movieId")
-    joined = salted_join(rows, known, "movieId", "left", hot)
+    joined = lookup_join(rows, known, "movieId", "left")
     r = F.col("rating")
     on_scale = (r >= 0.5) & (r <= 5.0) & (r * 2 == F.floor(r * 2))
     reason = (F.when(r.isNull(), F.lit("null_rating"))

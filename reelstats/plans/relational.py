@@ -2,8 +2,9 @@
 
 These are the relational steps the reports are made of, each usable on its
 own.  Joins of rating rows to the catalog go through
-:func:`reelstats.operators.skew.salted_join`, because the rating feed is
-skewed: one movie may hold a large share of all rows.
+:func:`reelstats.operators.skew.lookup_join`: the catalog is broadcast when a
+count shows it is small, and otherwise the shuffle join salts the movies that
+hold a large share of the (skewed) rating feed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.columns import (
     NO_GENRES, contains_word, genre_count, has_release_year, midnight_epoch, year_label)
 from reelstats.operators.ranking import top_n
-from reelstats.operators.skew import frequent_keys, salted_join
+from reelstats.operators.skew import lookup_join
 from reelstats.plans.reports import DEFAULT_BEGIN, DEFAULT_END, tagged_movies
 from reelstats.plans.shared import mean_of, movie_rating_totals
 from reelstats.sources.tables import Catalog
@@ -88,8 +89,7 @@ FILTER_DATE_RANGE_SQL = "SELECT * FROM ratings WHERE timestamp BETWEEN 133090560
 def join_left(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating row with its movie's genres; NULL for unknown movies."""
     rows = ratings.select("userId", "movieId", "rating")
-    hot = frequent_keys(rows, "movieId")
-    return (salted_join(rows, movies.select("movieId", "genres"), "movieId", "left", hot)
+    return (lookup_join(rows, movies.select("movieId", "genres"), "movieId", "left")
             .select("movieId", "userId", "rating", "genres"))
 
 
@@ -101,8 +101,7 @@ SELECT r.movieId, r.userId, r.rating, m.genres FROM ratings r LEFT JOIN movies m
 def join_inner(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating of a catalogued movie, paired with that movie's genres."""
     rows = ratings.select("movieId", "rating")
-    hot = frequent_keys(rows, "movieId")
-    return (salted_join(rows, movies.select("movieId", "genres"), "movieId", "inner", hot)
+    return (lookup_join(rows, movies.select("movieId", "genres"), "movieId", "inner")
             .select("rating", "genres"))
 
 

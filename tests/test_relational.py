@@ -111,6 +111,16 @@ def test_salted_join_equals_plain_join(spark):
         assert got == want
 
 
+def test_lookup_join_takes_either_path_with_the_same_result(spark):
+    from reelstats.operators.skew import lookup_join
+    big = spark.createDataFrame([(i, 1 if i % 3 else i % 40) for i in range(4000)], "userId long, movieId long")
+    small = spark.createDataFrame([(k, f"g{k}") for k in range(0, 30)], "movieId long, genres string")
+    want = sorted(map(tuple, big.join(small, "movieId", "left").collect()), key=repr)
+    for bound in (0, 1000):   # 0 forces the salted shuffle join
+        got = lookup_join(big, small, "movieId", "left", max_broadcast_rows=bound)
+        assert sorted(map(tuple, got.collect()), key=repr) == want
+
+
 def test_frequent_keys_of_empty_input(spark):
     empty = spark.createDataFrame([], "movieId long")
     assert frequent_keys(empty, "movieId") == []
