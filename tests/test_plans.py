@@ -85,3 +85,15 @@ def test_hot_keys_are_salted(spark):
     assert hot == [7]
     text = plan_text(salted_join(big, small, "movieId", "inner", hot))
     assert "pmod(xxhash64(movieId" in text and "explode(CASE WHEN (movieId" in text
+
+
+def test_copies_of_a_hot_key_spread_over_salts(spark):
+    from pyspark.sql import functions as F
+    from reelstats.operators.skew import SALT, salted_join
+    big = spark.range(6000).select(F.lit(7).cast("long").alias("movieId"), F.lit(1).cast("long").alias("userId"))
+    small = spark.createDataFrame([(7, "g")], "movieId long, genres string")
+    salted = salted_join(big, small, "movieId", "inner", [7], salts=8)
+    assert salted.count() == 6000
+    spread = (big.withColumn(SALT, F.pmod(F.xxhash64("movieId", "userId", F.monotonically_increasing_id()), F.lit(8)))
+              .groupBy(SALT).count().collect())
+    assert len(spread) == 8 and max(r["count"] for r in spread) < 6000 / 4
