@@ -64,17 +64,20 @@ def session_summary(events: DataFrame, key: str, ts: str, gap: int,
                     item: str | None = None, chunk_seconds: int = 86400) -> DataFrame:
     """One row per session: key, session_start, session_end, event_count[, item_count].
 
-    Events are reduced per (partial session, item) once and the reduction is
+    Repeated events are counted once per (key, time, item) first; then events
+    are reduced per (partial session, item) once and the reduction is
     checkpointed to the session's checkpoint folder; both the session
     boundaries and the final counts read it, so the events are scanned,
     shuffled and sorted a single time, and a lost executor does not send the
     job back to the raw events.
     """
     shared_root(events.sparkSession)   # makes sure a checkpoint folder is set
-    local = _local_sessions(events, key, ts, gap, chunk_seconds)
     items = [item] if item else []
+    # Exact repeats of (key, time, item) collapse map-side before any shuffle.
+    weighted = events.groupBy(key, ts, *items).agg(F.count(F.lit(1)).alias("_w"))
+    local = _local_sessions(weighted, key, ts, gap, chunk_seconds)
     reduced = (local.groupBy(key, *_PART, *items)
-               .agg(F.min(ts).alias("_s"), F.max(ts).alias("_e"), F.count(F.lit(1)).alias("_n"))
+               .agg(F.min(ts).alias("_s"), F.max(ts).alias("_e"), F.sum("_w").alias("_n"))
                .checkpoint(eager=True))
     partial = (reduced.groupBy(key, *_PART)
                .agg(F.min("_s").alias("_p_start"), F.max("_e").alias("_p_end")))
