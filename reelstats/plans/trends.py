@@ -1,4 +1,4 @@
-"""How rating activity develops over time: genre shares and user retention."""
+"""How rating activity develops over time: genre shares, user retention, rating drift."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import epoch_month
+from reelstats.operators.skew import lookup_join
 from reelstats.plans.shared import clean_movie_genres
 from reelstats.sources.tables import Catalog
 
@@ -84,6 +85,54 @@ FROM x JOIN s USING (cohort_month)
 """
 
 
+SECONDS_PER_YEAR = 365 * 86400
+
+
+def movie_rating_drift(ratings: DataFrame, movies: DataFrame, min_count: int = 20,
+                       period: int = SECONDS_PER_YEAR) -> DataFrame:
+    """How a movie's mean rating moves after its first year of ratings.
+
+    For each catalogued movie, its non-null ratings split at ``period``
+    seconds after its first rating: early ratings before, late ratings from
+    then on.  Movies with at least ``min_count`` ratings in both periods get
+    one row: movieId, title, early_count, early_avg, late_count, late_avg,
+    drift (late_avg - early_avg).  The first-rating time per movie reaches
+    the rating rows through a size-checked lookup join, so a movie holding a
+    large share of the ratings is still spread over many tasks.
+    """
+    rated = (ratings.filter(F.col("rating").isNotNull())
+             .select("movieId", "rating", "timestamp")
+             .join(movies.select("movieId"), "movieId", "left_semi"))
+    first = rated.groupBy("movieId").agg(F.min("timestamp").alias("first_ts"))
+    early = F.col("timestamp") < F.col("first_ts") + F.lit(period)
+    stats = (lookup_join(rated, first, "movieId", "inner")
+             .groupBy("movieId")
+             .agg(F.count(F.when(early, F.lit(1))).alias("early_count"),
+                  F.avg(F.when(early, F.col("rating"))).alias("early_avg"),
+                  F.count(F.when(~early, F.lit(1))).alias("late_count"),
+                  F.avg(F.when(~early, F.col("rating"))).alias("late_avg")))
+    return (stats.filter((F.col("early_count") >= F.lit(min_count)) & (F.col("late_count") >= F.lit(min_count)))
+            .join(movies.select("movieId", "title"), "movieId")
+            .select("movieId", "title", "early_count", "early_avg", "late_count", "late_avg",
+                    (F.col("late_avg") - F.col("early_avg")).alias("drift")))
+
+
+MOVIE_RATING_DRIFT_SQL = """
+WITH r AS (SELECT movieId, rating, timestamp FROM ratings
+           WHERE rating IS NOT NULL AND movieId IN (SELECT movieId FROM movies)),
+f AS (SELECT movieId, min(timestamp) AS first_ts FROM r GROUP BY movieId),
+p AS (SELECT r.movieId,
+             count(*) FILTER (WHERE r.timestamp < f.first_ts + 31536000) AS early_count,
+             avg(r.rating) FILTER (WHERE r.timestamp < f.first_ts + 31536000) AS early_avg,
+             count(*) FILTER (WHERE r.timestamp >= f.first_ts + 31536000) AS late_count,
+             avg(r.rating) FILTER (WHERE r.timestamp >= f.first_ts + 31536000) AS late_avg
+      FROM r JOIN f USING (movieId) GROUP BY r.movieId)
+SELECT p.movieId, m.title, early_count, early_avg, late_count, late_avg, late_avg - early_avg AS drift
+FROM p JOIN movies m USING (movieId)
+WHERE early_count >= 20 AND late_count >= 20
+"""
+
+
 def run_genre_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Catalog(spark, data_dir)
     return genre_share_by_month(c.ratings, c.movies)
@@ -91,3 +140,8 @@ def run_genre_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_cohort_retention(Catalog(spark, data_dir).ratings)
+
+
+def run_movie_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Catalog(spark, data_dir)
+    return movie_rating_drift(c.ratings, c.movies)

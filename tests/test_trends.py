@@ -12,7 +12,8 @@ from tests.compare import assert_same_rows, duckdb_result
 @pytest.mark.parametrize("job,sql", [
     (trends.run_genre_share_by_month, trends.GENRE_SHARE_BY_MONTH_SQL),
     (trends.run_user_cohort_retention, trends.USER_COHORT_RETENTION_SQL),
-], ids=["genre_share_by_month", "user_cohort_retention"])
+    (trends.run_movie_rating_drift, trends.MOVIE_RATING_DRIFT_SQL),
+], ids=["genre_share_by_month", "user_cohort_retention", "movie_rating_drift"])
 def test_matches_duckdb(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), duckdb_result(odd_dir, sql))
 
@@ -33,3 +34,14 @@ def test_cohorts_across_a_year_end(spark):
                  for r in trends.user_cohort_retention(df).collect())
     assert got == [("2011-12-01", 0, 1, 1), ("2011-12-01", 1, 1, 1), ("2011-12-01", 3, 1, 1),
                    ("2012-01-01", 0, 1, 1)]
+
+
+def test_drift_splits_at_one_year_after_the_first_rating(spark):
+    year = trends.SECONDS_PER_YEAR
+    movies = spark.createDataFrame([(1, "A (2000)", "Drama"), (2, "B (2000)", "Drama")],
+                                   "movieId long, title string, genres string")
+    rows = [(u, 1, 2.0, 1000 + u) for u in range(3)] + [(9, 1, 4.0, 1000 + year)] + \
+           [(u, 1, 5.0, 1000 + year + u) for u in range(10, 12)] + [(1, 2, 3.0, 5), (1, 3, 1.0, 5)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
+    got = [tuple(r) for r in trends.movie_rating_drift(ratings, movies, min_count=3).collect()]
+    assert got == [(1, "A (2000)", 3, 2.0, 3, 14.0 / 3, 14.0 / 3 - 2.0)]
