@@ -28,17 +28,31 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats.functions.columns import contains_word, epoch_day
 from reelstats.plans.shared import exact_movie_genres
 from reelstats.sources.current_table import CurrentRatingsTable
-from reelstats.sources.tables import SCHEMAS, conform
+from reelstats.sources.tables import EMPTY_MARK, SCHEMAS, conform, restore_empty_strings
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 
 
 def read_feed(spark: SparkSession, path: str, name: str,
-              max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of table ``name`` at ``path``."""
+              max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """A streaming DataFrame over the files of table ``name`` at ``path``.
+
+    ``fmt`` is 'parquet' or 'csv'; CSV files are read like the batch CSV
+    reader does (one header line, columns by position, "" kept apart from
+    NULL).
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if fmt == "csv":
+        raw = (reader.option("header", True).option("mode", "PERMISSIVE")
+               .option("quote", '"').option("escape", '"').option("multiLine", True)
+               .option("emptyValue", EMPTY_MARK)
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .csv(path))
+        return restore_empty_strings(raw)
+    if fmt != "parquet":
+        raise ValueError(f"unknown feed format {fmt!r}; use 'parquet' or 'csv'")
     return conform(reader.parquet(path), SCHEMAS[name])
 
 

@@ -29,7 +29,7 @@ def _split_feed(df, folder, pieces):
 
 
 def _stage(paths, feed_dir, upto):
-    """Expose the first ``upto`` files to the stream (moving them into the watched folder)."""
+    """Expose the first ``upto`` files to the stream by linking them into the watched folder."""
     os.makedirs(feed_dir, exist_ok=True)
     for i, p in enumerate(paths[:upto]):
         for f in os.listdir(p):
@@ -126,3 +126,14 @@ def test_empty_table_reads_empty(spark, scratch):
     table = CurrentRatingsTable(spark, os.path.join(scratch, "none"))
     assert table.read().count() == 0
     assert table.read().columns == [f.name for f in SCHEMAS["ratings"].fields]
+
+
+def test_csv_feed_is_ingested_like_parquet(spark, odd_dir, scratch):
+    from reelstats.sources.csv_sink import write_single_csv
+    tags = Catalog(spark, odd_dir).tags
+    feed_dir = os.path.join(scratch, "feed")
+    write_single_csv(tags, feed_dir)
+    feed = feeds.read_feed(spark, feed_dir, "tags", fmt="csv")
+    feeds.track_tagged_movies(feed, "comedy", os.path.join(scratch, "t"), os.path.join(scratch, "c"))
+    assert (feeds.read_tagged_count(spark, os.path.join(scratch, "t")).first()[0]
+            == movies_tagged_count(tags).first()[0])
