@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.operators.skew import frequent_keys
 from reelstats.sources.workspace import shared_root
 
 _PART = ["_chunk", "_local"]
@@ -29,12 +30,21 @@ def _runs(df: DataFrame, part: list[str], start: str, end: str, gap: int, out: s
               .drop("_new"))
 
 
-def _local_sessions(events: DataFrame, key: str, ts: str, gap: int, chunk_seconds: int) -> DataFrame:
-    """Events numbered by their session inside each (key, time chunk)."""
+def _local_sessions(events: DataFrame, key: str, ts: str, gap: int, chunk_seconds: int,
+                    hot_keys: list | None = None, hot_chunk_seconds: int = 60) -> DataFrame:
+    """Events numbered by their session inside each (key, time chunk).
+
+    Keys in ``hot_keys`` get chunks of ``hot_chunk_seconds`` instead, so even
+    one very active key is spread over many window tasks.  Any chunking gives
+    the same sessions once partial sessions are joined across chunk borders.
+    """
     if gap < 0:
         raise ValueError("gap must not be negative")
-    chunk_len = max(int(chunk_seconds), 1)
-    rows = (events.withColumn("_chunk", F.floor(F.col(ts) / F.lit(chunk_len)))
+    chunk_len = F.lit(max(int(chunk_seconds), 1))
+    if hot_keys:
+        chunk_len = F.when(F.col(key).isin(list(hot_keys)),
+                           F.lit(max(int(hot_chunk_seconds), 1))).otherwise(chunk_len)
+    rows = (events.withColumn("_chunk", F.floor(F.col(ts) / chunk_len))
                   .withColumn("_end", F.col(ts)))
     return _runs(rows, [key, "_chunk"], ts, "_end", gap, "_local").drop("_end")
 
@@ -61,9 +71,12 @@ def sessionize(events: DataFrame, key: str, ts: str, gap: int,
 
 
 def session_summary(events: DataFrame, key: str, ts: str, gap: int,
-                    item: str | None = None, chunk_seconds: int = 86400) -> DataFrame:
+                    item: str | None = None, chunk_seconds: int = 86400,
+                    hot_chunk_seconds: int = 60) -> DataFrame:
     """One row per session: key, session_start, session_end, event_count[, item_count].
 
+    Keys holding at least 1% of the events (a bounded, sampled list) are cut
+    into ``hot_chunk_seconds`` chunks instead of ``chunk_seconds``.
     Repeated events are counted once per (key, time, item) first; then events
     are reduced per (partial session, item) once and the reduction is
     checkpointed to the session's checkpoint folder; both the session
@@ -75,7 +88,8 @@ def session_summary(events: DataFrame, key: str, ts: str, gap: int,
     items = [item] if item else []
     # Exact repeats of (key, time, item) collapse map-side before any shuffle.
     weighted = events.groupBy(key, ts, *items).agg(F.count(F.lit(1)).alias("_w"))
-    local = _local_sessions(weighted, key, ts, gap, chunk_seconds)
+    hot = frequent_keys(events, key)
+    local = _local_sessions(weighted, key, ts, gap, chunk_seconds, hot, hot_chunk_seconds)
     reduced = (local.groupBy(key, *_PART, *items)
                .agg(F.min(ts).alias("_s"), F.max(ts).alias("_e"), F.sum("_w").alias("_n"))
                .checkpoint(eager=True))

@@ -81,6 +81,16 @@ def test_sessions_across_chunk_borders(spark):
     assert got == [(1, 86300, 89800, 4, 3), (1, 91601, 91601, 1, 1), (2, 5, 5, 1, 1)]
 
 
+def test_sessions_of_a_hot_user_cut_in_short_chunks(spark):
+    # User 1 holds most rows: one long session of events 30 s apart, a break, one more.
+    rows = [(1, i % 7, 1000 + 30 * i) for i in range(3000)] + [(1, 99, 1000 + 30 * 2999 + 1801)]
+    rows += [(u, 1, 5000 * u) for u in range(2, 40)]
+    df = spark.createDataFrame(rows, "userId long, movieId long, timestamp long")
+    got = sorted(tuple(r) for r in session_summary(df, "userId", "timestamp", 1800, "movieId",
+                                                    hot_chunk_seconds=60).collect() if r.userId == 1)
+    assert got == [(1, 1000, 1000 + 30 * 2999, 3000, 7), (1, 1000 + 30 * 2999 + 1801, 1000 + 30 * 2999 + 1801, 1, 1)]
+
+
 def test_latest_rating_breaks_ties_by_greater_rating(spark):
     rows = [(1, 1, 3.0, 10), (1, 1, 4.0, 10), (1, 1, 5.0, 5), (1, 1, None, 20), (2, 1, None, 1)]
     df = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
