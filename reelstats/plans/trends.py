@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.columns import epoch_month
+from reelstats.functions.columns import epoch_month, movie_genre_set
 from reelstats.operators.skew import lookup_join
-from reelstats.plans.shared import clean_movie_genres
 from reelstats.sources.tables import Catalog
 
 
@@ -18,17 +17,23 @@ def genre_share_by_month(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     month is the first day of the UTC month of the rating.  A row counts in
     every distinct non-empty genre of its movie (the placeholder is not a
     genre), so a month's shares can add up to more than 1.  Rows are first
-    counted per (movie, month), so the catalog joins see one row per movie
+    counted per (movie, month), so the catalog join sees one row per movie
     and month.  Columns: month, genre, rating_count, share.
     """
     per_movie_month = (ratings.filter(F.col("rating").isNotNull())
                        .groupBy("movieId", epoch_month("timestamp").alias("month"))
                        .agg(F.count(F.lit(1)).alias("n")))
-    catalogued = per_movie_month.join(movies.select("movieId"), "movieId", "left_semi")
-    totals = catalogued.groupBy("month").agg(F.sum("n").alias("total"))
-    per_genre = (catalogued.join(clean_movie_genres(movies), "movieId")
-                 .groupBy("month", "genre").agg(F.sum("n").alias("rating_count")))
-    return (per_genre.join(totals, "month")
+    genre_sets = movies.select("movieId", F.coalesce(movie_genre_set("genres"),
+                                                     F.array().cast("array<string>")).alias("g"))
+    # One NULL entry per (movie, month) carries the month total next to its genres,
+    # so totals and genre counts come out of a single aggregation.
+    counted = (per_movie_month.join(genre_sets, "movieId")
+               .select("month", "n", F.explode(F.concat(F.array(F.lit(None).cast("string")), "g"))
+                       .alias("genre"))
+               .groupBy("month", "genre").agg(F.sum("n").alias("rating_count")))
+    total = F.sum(F.when(F.col("genre").isNull(), F.col("rating_count"))).over(Window.partitionBy("month"))
+    return (counted.withColumn("total", total)
+            .filter(F.col("genre").isNotNull())
             .select("month", "genre", "rating_count",
                     (F.col("rating_count") / F.col("total").cast("double")).alias("share")))
 
@@ -53,17 +58,19 @@ def user_cohort_retention(ratings: DataFrame) -> DataFrame:
     each number of months since it: active_users, the cohort's users with a
     rating in that month; cohort_size; retention = active_users / cohort_size.
     Activity is reduced to distinct (user, month) pairs first, so a heavy
-    user contributes at most one row per month.
+    user contributes at most one row per month, and the first month comes
+    from a window over those pairs (at most one row per month per user).
     """
-    active = ratings.select("userId", epoch_month("timestamp").alias("month")).distinct()
-    first = active.groupBy("userId").agg(F.min("month").alias("cohort_month"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (ratings.select("userId", epoch_month("timestamp").alias("month")).distinct()
+              .withColumn("cohort_month", F.min("month").over(Window.partitionBy("userId"))))
     since = ((F.year("month") - F.year("cohort_month")) * 12
              + F.month("month") - F.month("cohort_month")).cast("int")
-    counts = (active.join(first, "userId")
-              .groupBy("cohort_month", since.alias("months_since"))
+    counts = (active.groupBy("cohort_month", since.alias("months_since"))
               .agg(F.count(F.lit(1)).alias("active_users")))
-    return (counts.join(sizes, "cohort_month")
+    # Every user is active in the cohort month, so month 0 gives the cohort size.
+    size = F.sum(F.when(F.col("months_since") == 0, F.col("active_users"))).over(
+        Window.partitionBy("cohort_month"))
+    return (counts.withColumn("cohort_size", size)
             .select("cohort_month", "months_since", "active_users", "cohort_size",
                     (F.col("active_users") / F.col("cohort_size").cast("double")).alias("retention")))
 
