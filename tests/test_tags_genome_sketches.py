@@ -206,3 +206,12 @@ def test_approx_top_movies(spark, sf_mid):
     j = got.merge(exact, on="movieId")
     assert ((j.approx_count - j.c).abs() <= 0.001 * n).all()
     assert 415 in must
+
+
+def test_ascii_fast_path_agrees_with_python(spark):
+    # Made-up texts: every ASCII control and space character around words, plus non-ASCII ones.
+    texts = [f"{chr(i)}A{chr(i)}{chr(i)}b{chr(i)}" for i in range(0, 128)]
+    texts += ["  MiXeD   Case\\t", "x\x1cy", "\x85z ", "Ｆｕｌｌ", "é", " a ", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "tag string")
+    got = [r[0] for r in df.select(normalize_tag("tag")).collect()]
+    assert got == [_norm(t) for t in texts]
