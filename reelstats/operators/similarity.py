@@ -13,9 +13,11 @@ the input size.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from reelstats.operators.ranking import top_k_per_group
 
 _CANDIDATES = "key long, other long, similarity double"
 
+# Ship this module's functions with the tasks that run them, so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _dense(entries, columns):
     """Row-normalized dense matrix of sparse (index array, value array) rows."""

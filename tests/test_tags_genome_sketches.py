@@ -208,7 +208,7 @@ def test_approx_top_movies(spark, sf_mid):
     assert 415 in must
 
 
-def test_ascii_fast_path_agrees_with_python(spark):
+def test_normalization_of_control_and_space_characters(spark):
     # Made-up texts: every ASCII control and space character around words, plus non-ASCII ones.
     texts = [f"{chr(i)}A{chr(i)}{chr(i)}b{chr(i)}" for i in range(0, 128)]
     texts += ["  MiXeD   Case\\t", "x\x1cy", "\x85z ", "Ｆｕｌｌ", "é", " a ", ""]
