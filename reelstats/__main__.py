@@ -20,7 +20,9 @@ def main(argv: list[str] | None = None) -> int:
 
     from reelstats.plans.batch import write_all_reports
 
-    spark = SparkSession.builder.appName("reelstats-reports").getOrCreate()
+    spark = (SparkSession.builder.appName("reelstats-reports")
+             .config("spark.ui.enabled", "false")
+             .getOrCreate())
     try:
         for row in write_all_reports(spark, args[0], args[1]).collect():
             print(f"{row['report']}: {row['row_count']} rows")
