@@ -10,6 +10,8 @@ input leaves the same folders.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,12 +69,19 @@ def report_frames(catalog: Catalog, begin: str = reports.DEFAULT_BEGIN,
 def write_all_reports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write question_1 ... question_7 under ``output_dir``; return (report, row_count).
 
-    The counts are read back from the written files, header excluded.
+    The reports are independent, so their writes are submitted together from
+    a small thread pool and Spark runs them as concurrent jobs; a failure in
+    any of them fails the whole call.  The counts are read back from the
+    written files, header excluded.
     """
     catalog = Catalog(spark, input_dir, detect_format(spark, input_dir))
     out = output_dir.rstrip("/")
-    for name, frame in zip(REPORT_NAMES, report_frames(catalog)):
-        write_single_csv(frame, f"{out}/{name}", keep_order=True)
+    frames = report_frames(catalog)
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        writes = [pool.submit(write_single_csv, frame, f"{out}/{name}", True)
+                  for name, frame in zip(REPORT_NAMES, frames)]
+        for w in writes:
+            w.result()
     counts = [
         spark.read.option("header", True).option("multiLine", True).csv(f"{out}/{name}")
         .agg(F.count(F.lit(1)).alias("row_count"))
