@@ -6,7 +6,8 @@ work.  :func:`salted_join` spreads the rows of such hot keys over ``salts``
 tasks on the large side and copies the matching rows of the other side to
 each of them.  The hot keys come from :func:`frequent_keys`, a bounded list
 (at most ``1 / share`` keys), so nothing that grows with the data reaches the
-driver or a broadcast.
+driver or a broadcast.  :func:`lookup_join` picks between a broadcast of a
+lookup table whose counted size is under a bound and the salted shuffle join.
 """
 
 from __future__ import annotations
