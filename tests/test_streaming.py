@@ -137,3 +137,21 @@ def test_csv_feed_is_ingested_like_parquet(spark, odd_dir, scratch):
     feeds.track_tagged_movies(feed, "comedy", os.path.join(scratch, "t"), os.path.join(scratch, "c"))
     assert (feeds.read_tagged_count(spark, os.path.join(scratch, "t")).first()[0]
             == movies_tagged_count(tags).first()[0])
+
+
+def test_continuous_trigger_keeps_running_until_stopped(spark, odd_dir, odd_ratings, scratch):
+    paths = _split_feed(odd_ratings, os.path.join(scratch, "src"), 3)
+    feed_dir = os.path.join(scratch, "feed")
+    _stage(paths, feed_dir, 1)
+    feed = feeds.read_feed(spark, feed_dir, "ratings")
+    query = feeds.count_daily_movie_ratings(feed, os.path.join(scratch, "daily"), os.path.join(scratch, "c"),
+                                            trigger={"processingTime": "1 second"}, wait=False)
+    try:
+        query.processAllAvailable()
+        _stage(paths, feed_dir, 3)        # new files arrive while the query runs
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    daily = feeds.read_daily_movie_counts(spark, os.path.join(scratch, "daily"))
+    assert daily.agg(F.sum("rating_count")).first()[0] == odd_ratings.count()
