@@ -96,8 +96,8 @@ SECONDS_PER_YEAR = 365 * 86400
 
 
 def movie_rating_drift(ratings: DataFrame, movies: DataFrame, min_count: int = 20,
-                       period: int = SECONDS_PER_YEAR) -> DataFrame:
-    """How a movie's mean rating moves after its first year of ratings.
+                       period: int = 5 * SECONDS_PER_YEAR) -> DataFrame:
+    """How a movie's mean rating moves after its first five years of ratings.
 
     For each catalogued movie, its non-null ratings split at ``period``
     seconds after its first rating: early ratings before, late ratings from
@@ -129,10 +129,10 @@ WITH r AS (SELECT movieId, rating, timestamp FROM ratings
            WHERE rating IS NOT NULL AND movieId IN (SELECT movieId FROM movies)),
 f AS (SELECT movieId, min(timestamp) AS first_ts FROM r GROUP BY movieId),
 p AS (SELECT r.movieId,
-             count(*) FILTER (WHERE r.timestamp < f.first_ts + 31536000) AS early_count,
-             avg(r.rating) FILTER (WHERE r.timestamp < f.first_ts + 31536000) AS early_avg,
-             count(*) FILTER (WHERE r.timestamp >= f.first_ts + 31536000) AS late_count,
-             avg(r.rating) FILTER (WHERE r.timestamp >= f.first_ts + 31536000) AS late_avg
+             count(*) FILTER (WHERE r.timestamp < f.first_ts + 157680000) AS early_count,
+             avg(r.rating) FILTER (WHERE r.timestamp < f.first_ts + 157680000) AS early_avg,
+             count(*) FILTER (WHERE r.timestamp >= f.first_ts + 157680000) AS late_count,
+             avg(r.rating) FILTER (WHERE r.timestamp >= f.first_ts + 157680000) AS late_avg
       FROM r JOIN f USING (movieId) GROUP BY r.movieId)
 SELECT p.movieId, m.title, early_count, early_avg, late_count, late_avg, late_avg - early_avg AS drift
 FROM p JOIN movies m USING (movieId)

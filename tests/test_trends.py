@@ -9,6 +9,10 @@ from reelstats.plans import trends
 from tests.compare import assert_same_rows, duckdb_result
 
 
+def test_drift_has_rows_on_the_test_tables(spark, sf_mid):
+    assert trends.run_movie_rating_drift(spark, sf_mid).count() > 0
+
+
 @pytest.mark.parametrize("job,sql", [
     (trends.run_genre_share_by_month, trends.GENRE_SHARE_BY_MONTH_SQL),
     (trends.run_user_cohort_retention, trends.USER_COHORT_RETENTION_SQL),
@@ -36,12 +40,12 @@ def test_cohorts_across_a_year_end(spark):
                    ("2012-01-01", 0, 1, 1)]
 
 
-def test_drift_splits_at_one_year_after_the_first_rating(spark):
+def test_drift_splits_at_the_period_after_the_first_rating(spark):
     year = trends.SECONDS_PER_YEAR
     movies = spark.createDataFrame([(1, "A (2000)", "Drama"), (2, "B (2000)", "Drama")],
                                    "movieId long, title string, genres string")
     rows = [(u, 1, 2.0, 1000 + u) for u in range(3)] + [(9, 1, 4.0, 1000 + year)] + \
            [(u, 1, 5.0, 1000 + year + u) for u in range(10, 12)] + [(1, 2, 3.0, 5), (1, 3, 1.0, 5)]
     ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
-    got = [tuple(r) for r in trends.movie_rating_drift(ratings, movies, min_count=3).collect()]
+    got = [tuple(r) for r in trends.movie_rating_drift(ratings, movies, min_count=3, period=year).collect()]
     assert got == [(1, "A (2000)", 3, 2.0, 3, 14.0 / 3, 14.0 / 3 - 2.0)]
