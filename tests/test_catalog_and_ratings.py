@@ -115,3 +115,17 @@ def test_trending_windows_cover_seven_days(spark):
     assert got[("1970-01-05", 1)] == (5, 2)
     assert ("1970-01-04", 1) not in got
     assert got[("1970-01-18", 1)] == (6, 1)
+
+
+def test_shared_external_ids(spark):
+    # Made-up links: one id on three rows (two movies, one repeated row), one id on one row.
+    links = spark.createDataFrame([(3, 100, 1), (1, 100, None), (3, 100, 1), (2, 200, 5)],
+                                  "movieId long, imdbId long, tmdbId long")
+    got = [tuple(r) for r in cat.duplicate_imdb_links(links).collect()]
+    assert got == [(100, 2, [1, 3])]
+
+
+def test_shared_external_ids_at_the_largest_scale(spark, sf_mid):
+    import os
+    big = os.path.join(os.path.dirname(sf_mid), "sf0.1")
+    assert_same_rows(cat.run_duplicate_imdb_links(spark, big), duckdb_result(big, cat.DUPLICATE_IMDB_LINKS_SQL))
