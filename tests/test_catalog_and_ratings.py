@@ -129,3 +129,17 @@ def test_shared_external_ids_at_the_largest_scale(spark, sf_mid):
     import os
     big = os.path.join(os.path.dirname(sf_mid), "sf0.1")
     assert_same_rows(cat.run_duplicate_imdb_links(spark, big), duckdb_result(big, cat.DUPLICATE_IMDB_LINKS_SQL))
+
+
+def test_row_session_labels_agree_with_summaries(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from reelstats.operators.sessions import sessionize
+    ratings = Catalog(spark, odd_dir).ratings.select("userId", "movieId", "timestamp")
+    labelled = sessionize(ratings, "userId", "timestamp", 1800)
+    assert labelled.count() == ratings.count()
+    from_labels = (labelled.groupBy("userId", "session_start")
+                   .agg(F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("n")))
+    summary = session_summary(ratings, "userId", "timestamp", 1800).withColumnRenamed("event_count", "n")
+    a = from_labels.select("userId", "session_start", "session_end", "n")
+    b = summary.select("userId", "session_start", "session_end", "n")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
