@@ -157,19 +157,21 @@ class Lexicon:
         return next((self.values[e] for e in [word, *stems(word)] if e in self.values), 0.0)
 
 
-def learn_lexicon(docs: DataFrame, restorer: Restorer, rows: int = TRAIN_ROWS) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, restorer: Restorer, rows: int = TRAIN_ROWS) -> Lexicon:
     """Words and stems that mark toxic documents.
 
-    ``docs`` has ``doc_id``, ``text`` and ``toxic``; null labels are left out and
-    equal texts count once.  About ``rows`` documents are read.  An entry counts
+    ``labels`` gives ``toxic`` by ``doc_id``; null labels are left out and equal texts
+    count once.  About ``rows`` documents are read.  An entry counts
     if less than one of the equally frequent ones would be as one-sided by
     chance.  Words that share a listed stem are listed with their own share.
     """
-    texts = saved(docs.where("toxic is not null").groupBy(F.xxhash64("text").alias("text_hash"))
+    # Only hashes of the texts are shuffled; the chosen ones are then read where they are.
+    hashes = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    texts = saved(hashes.join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id").groupBy("text_hash")
                   .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "labelled-texts")
     share = min(1.0, rows / max(texts.count(), 1))
-    chosen = texts.where(F.pmod("text_hash", F.lit(1 << 20)) < share * (1 << 20)).select("doc_id")
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    chosen = texts.where(F.pmod("text_hash", F.lit(1 << 20)) < share * (1 << 20)).select("doc_id", "toxic")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache: dict = {}
@@ -239,8 +241,7 @@ def run_score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out fold."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     restorer = Restorer(count_trigrams(docs))
-    known = labels.where(fold("doc_id", 4) != 2).where("toxic is not null").select("doc_id", "toxic").distinct()
-    lexicon = learn_lexicon(docs.select("doc_id", "text").join(known, "doc_id"), restorer)
+    lexicon = learn_lexicon(docs, labels.where(fold("doc_id", 4) != 2), restorer)
     return (score_toxicity(docs, restorer, lexicon)
             .select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
                     (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")))
