@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,12 @@ def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     if package.is_dir() and not any(f.endswith(f"/{archive}") for f in context.listFiles):
         made = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
         context.addPyFile(made)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()  # the worker lives on and runs other tasks
+
+    return df.mapInArrow(run, schema)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -19,7 +19,7 @@ from reelstats.llm import words
 from reelstats.llm.common import fold, map_batches, read
 
 UNDETERMINED = "und"
-FEATURES = 4096
+FEATURES = 2048
 #: Labelled texts to learn from, shared equally between the languages.
 TRAIN_ROWS = 6000
 #: Families of common languages by ISO 639-1 code.  A language that is not
@@ -44,7 +44,7 @@ def features(texts: pa.Array) -> np.ndarray:
     data, at = words.text_bytes(texts)
     out = np.zeros((len(texts), FEATURES), dtype=np.float32)
     code = LETTER[data]
-    hashed = (code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA77) + code[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(20)
+    hashed = (code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA77) + code[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(21)
     for i, (start, end) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
         out[i] = np.sqrt(np.bincount(hashed[start:max(end - 2, start)], minlength=FEATURES))
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
@@ -57,7 +57,8 @@ def separate(x: np.ndarray, y: np.ndarray, steps: int = 200, ridge: float = 1e-4
     accelerated gradient steps.
     """
     centre = x.mean(axis=0)
-    x = np.hstack([x - centre, np.ones((len(x), 1), np.float32)])
+    x = np.append(x, np.ones((len(x), 1), np.float32), axis=1)
+    x[:, :-1] -= centre
     share = np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum()).astype(np.float32)
     v = np.ones(x.shape[1], np.float32)
     for _ in range(20):  # the largest curvature gives the step size

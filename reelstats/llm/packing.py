@@ -111,6 +111,7 @@ def _tokenize(vocabulary: str):
                  pa.array(before, pa.int64()), pa.array([len(i) + 1 for i in encoded], pa.int64()),
                  pa.array([np.append(i, END_ID).astype("<u4").tobytes() for i in encoded], pa.binary())],
                 ["doc_id", "source", "lane", "before", "n_tokens", "ids"])
+        word_bpe.encoder(vocabulary).cache.clear()
     return run
 
 

@@ -104,12 +104,13 @@ def scan_secrets(docs: DataFrame, ledger: str, id_column: str = "doc_id", text_c
     rows = saved(texts.drop("text"), "blobs")
     seen = (_ledger(spark, ledger).groupBy("blob")
             .agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen")))
+    # Rules travel as one text, which keeps the broadcast list of unseen content small.
     todo = saved(rows.groupBy("blob").agg(F.min("carrier").alias("carrier"))
                  .join(seen, "blob", "left")
                  .select("carrier", F.array_except(current, F.coalesce("seen", F.array().cast("array<string>")))
                          .alias("todo"))
-                 .where(F.size("todo") > 0), "unseen-blobs")
-    unseen = lookup_join(texts, todo, "carrier", "inner").select("blob", "text", "todo")
+                 .where(F.size("todo") > 0).select("carrier", F.array_join("todo", ",").alias("todo")), "unseen-blobs")
+    unseen = lookup_join(texts, todo, "carrier", "inner").select("blob", "text", F.split("todo", ",").alias("todo"))
     map_batches(unseen, _scan, SCANNED).write.mode("append").parquet(ledger)
 
     valid = F.filter("rules", lambda r: F.array_contains(current, r))

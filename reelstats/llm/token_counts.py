@@ -38,6 +38,7 @@ def length_histogram(docs: DataFrame, vocabulary: str, text_column: str = "text"
         counts: Counter = Counter()
         for block in words.blocks(batches):
             counts.update(map(len, word_bpe.encoder(vocabulary).encode(block.column("text"))))
+        word_bpe.encoder(vocabulary).cache.clear()
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())], ["n_tokens", "n_docs"])
 

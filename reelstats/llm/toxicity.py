@@ -37,7 +37,7 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou",
 }
 #: Log costs of reading a sign as a letter, of skipping one and of dropping a repeated letter.
-READ, SKIP, UNREPEAT = -1.0, -4.0, -1.5
+READ, SKIP, UNREPEAT = -1.0, -9.0, -1.5
 
 #: Symbol numbers of the letters by Latin-1 code; 0 is everything else.
 SYMBOL = np.zeros(256, dtype=np.int64)

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from reelstats.llm import words
 
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 300_000
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
 

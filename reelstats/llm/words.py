@@ -14,7 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
+BLOCK_ROWS = 2048
 
 #: White space that separates words: space and the controls tab to carriage return.
 SPACE = np.zeros(256, dtype=bool)
@@ -48,7 +49,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
            size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Batches sliced so that each holds about ``size`` bytes of text, one row at least."""
+    """Batches sliced to about ``size`` bytes of text and at most :data:`BLOCK_ROWS` rows each.
+
+    A longer text makes a slice of its own.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -56,6 +60,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
         start = 0
         while start < batch.num_rows:
             end = max(start + 1, int(np.searchsorted(at, at[start] + size, side="right")) - 1)
+            end = min(end, start + BLOCK_ROWS)
             yield batch.slice(start, end - start)
             start = end
 
