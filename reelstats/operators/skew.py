@@ -49,8 +49,9 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     """Equi-join ``big`` to ``small`` on ``key``, splitting hot keys.
 
     Rows of ``big`` whose key is in ``hot_keys`` get a salt from a hash of the
-    row and its position in the input, so they spread over ``salts`` join
-    tasks even when many of them are exact copies; the rows of ``small`` with
+    row, so they spread over ``salts`` join tasks, and a task that runs again
+    after a loss salts every row as before, whatever order it reads them in.
+    Exact copies share a task; the rows of ``small`` with
     a hot key are repeated once per salt.  Other keys get salt 0 and join as
     usual.  ``how`` may be 'inner' or 'left' (``big`` is the left side).  The
     result is the same as ``big.join(small, key, how)``.
@@ -60,7 +61,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     if not hot_keys:
         return big.join(small, key, how)
     hot = F.col(key).isin(list(hot_keys))
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns], F.monotonically_increasing_id())
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_salted = big.withColumn(
         SALT, F.when(hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
     small_salted = small.withColumn(

@@ -66,9 +66,11 @@ def report_frames(catalog: Catalog, begin: str = reports.DEFAULT_BEGIN,
     ]
 
 
-def write_all_reports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def write_all_reports(spark: SparkSession, input_dir: str, output_dir: str,
+                      begin: str = reports.DEFAULT_BEGIN, end: str = reports.DEFAULT_END) -> DataFrame:
     """Write question_1 ... question_7 under ``output_dir``; return (report, row_count).
 
+    Report 7 covers the dates from ``begin`` to ``end``, both written month/day/year.
     The reports are independent, so their writes are submitted together from
     a small thread pool and Spark runs them as concurrent jobs; a failure in
     any of them fails the whole call.  The counts are read back from the
@@ -76,7 +78,7 @@ def write_all_reports(spark: SparkSession, input_dir: str, output_dir: str) -> D
     """
     catalog = Catalog(spark, input_dir, detect_format(spark, input_dir))
     out = output_dir.rstrip("/")
-    frames = report_frames(catalog)
+    frames = report_frames(catalog, begin, end)
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:
         writes = [pool.submit(write_single_csv, frame, f"{out}/{name}", True)
                   for name, frame in zip(REPORT_NAMES, frames)]

@@ -388,6 +388,39 @@ def sample_ratings(ratings: DataFrame, fraction: float = 0.01, seed: int = 42) -
     return ratings.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+# -- rating habits ---------------------------------------------------------------
+
+#: Half stars can be given since 2003-02-18 00:00 UTC.
+HALF_STARS_SINCE = 1_045_526_400
+
+
+def half_star_shift(ratings: DataFrame) -> DataFrame:
+    """Users who rated before and after half stars became possible, with both habits.
+
+    Per period: counted rows, mean rating and the share of whole-star ratings.
+    Rows with a NULL rating are ignored.  One partial aggregation per user.
+    """
+    after = F.col("timestamp") >= F.lit(HALF_STARS_SINCE)
+    whole = (F.col("rating") == F.floor("rating")).cast("double")
+    periods = {"before": ~after, "after": after}
+    return (ratings.where(F.col("rating").isNotNull()).groupBy("userId")
+            .agg(*[column.alias(f"{name}_{what}") for name, inside in periods.items() for what, column in (
+                ("count", F.count(F.when(inside, 1))), ("avg", F.avg(F.when(inside, F.col("rating")))),
+                ("whole_share", F.avg(F.when(inside, whole))))])
+            .where("before_count > 0 and after_count > 0"))
+
+
+HALF_STAR_SHIFT_SQL = """
+SELECT b.*, a.after_count, a.after_avg, a.after_whole_share FROM
+ (SELECT userId, count(*) AS before_count, avg(rating) AS before_avg,
+         avg(CAST(rating = floor(rating) AS INT)) AS before_whole_share
+  FROM ratings WHERE rating IS NOT NULL AND timestamp < 1045526400 GROUP BY userId) b
+ JOIN (SELECT userId, count(*) AS after_count, avg(rating) AS after_avg,
+              avg(CAST(rating = floor(rating) AS INT)) AS after_whole_share
+  FROM ratings WHERE rating IS NOT NULL AND timestamp >= 1045526400 GROUP BY userId) a USING (userId)
+"""
+
+
 # -- jobs over a data folder -------------------------------------------------
 
 def run_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,11 +494,13 @@ def run_validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_rating_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean and quarantine tables; return the quarantine."""
+    """The rejected rating rows, without writing the valid ones anywhere."""
     c = Catalog(spark, data_dir)
-    folder = run_folder(spark, "checked_ratings")
-    write_checked_ratings(c.ratings, c.movies, folder)
-    return read_checked(spark, folder, "rejected").select(*RATING_COLUMNS, "reason")
+    return rating_rejects(c.ratings, c.movies)
+
+
+def run_half_star_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return half_star_shift(Catalog(spark, data_dir).ratings)
 
 
 def run_sample_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

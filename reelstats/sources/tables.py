@@ -151,7 +151,7 @@ def read_table(spark: SparkSession, location: str, name: str,
 class Catalog:
     """Lazy access to the tables of one data folder.
 
-    ``Catalog(spark, "/data/movielens").ratings`` is a DataFrame over the
+    ``Catalog(spark, "/data/catalog").ratings`` is a DataFrame over the
     rating table with its declared schema.  Nothing is read until an action
     runs, and each attribute builds a fresh scan so that Catalyst can prune
     columns and push filters per query.

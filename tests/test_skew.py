@@ -57,3 +57,12 @@ def test_reports_and_sessions_on_a_skewed_feed(spark, skewed):
                      duckdb_result(skewed, reports.GENRES_BY_RATING_SQL), ordered=True)
     assert_same_rows(rt.rating_sessions(c.ratings), duckdb_result(skewed, rt.RATING_SESSIONS_SQL))
     assert_same_rows(rt.latest_ratings(c.ratings), duckdb_result(skewed, rt.LATEST_RATINGS_SQL))
+
+
+def test_salted_join_does_not_depend_on_row_order(spark, skewed):
+    from reelstats.operators.skew import salted_join
+    ratings = spark.read.parquet(os.path.join(skewed, "ratings.parquet"))
+    names = spark.createDataFrame([(1, "one"), (2, "two")], "movieId long, name string")
+    places = [sorted(salted_join(part, names, "movieId", hot_keys=[1], salts=4).collect())
+              for part in (ratings, ratings.orderBy(F.desc("timestamp")))]
+    assert places[0] == places[1]

@@ -49,3 +49,10 @@ def test_drift_splits_at_the_period_after_the_first_rating(spark):
     ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
     got = [tuple(r) for r in trends.movie_rating_drift(ratings, movies, min_count=3, period=year).collect()]
     assert got == [(1, "A (2000)", 3, 2.0, 3, 14.0 / 3, 14.0 / 3 - 2.0)]
+
+
+def test_half_star_shift(spark, sf_mid):
+    from reelstats.plans import ratings
+    expected = duckdb_result(sf_mid, ratings.HALF_STAR_SHIFT_SQL)
+    assert len(expected)
+    assert_same_rows(ratings.run_half_star_shift(spark, sf_mid), expected)
