@@ -23,7 +23,7 @@ def _normalize_one(text):
     if text is None:
         return None
     folded = unicodedata.normalize("NFKC", text).lower()
-    return " ".join(folded.split())
+    return " ".join(folded.split()) or None
 
 
 def _normalize_series(texts: pd.Series) -> pd.Series:
@@ -36,7 +36,8 @@ _UDF = []
 def _normalize_tag_udf():
     """The pandas UDF, created on first use (creating it needs an active session)."""
     if not _UDF:
-        _UDF.append(F.pandas_udf(_normalize_series, "string"))
+        # Marked as nondeterministic so that a filter on its result does not run it a second time.
+        _UDF.append(F.pandas_udf(_normalize_series, "string").asNondeterministic())
     return _UDF[0]
 
 
@@ -53,5 +54,4 @@ def normalize_tag(tag: Column | str = "tag") -> Column:
     white space with JVM regular expressions for the ASCII tags alone.
     """
     c = F.col(tag) if isinstance(tag, str) else tag
-    norm = _normalize_tag_udf()(c)
-    return F.when(norm != F.lit(""), norm)
+    return _normalize_tag_udf()(c)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.columns import midnight_epoch
 from reelstats.plans import reports
 from reelstats.plans.shared import movie_rating_totals
-from reelstats.sources.csv_sink import write_single_csv
+from reelstats.sources.csv_sink import read_single_csv, write_single_csv
 from reelstats.sources.tables import Catalog, table_path
 from reelstats.sources.workspace import run_folder, shared_root
 
@@ -85,10 +85,10 @@ def write_all_reports(spark: SparkSession, input_dir: str, output_dir: str,
         for w in writes:
             w.result()
     counts = [
-        spark.read.option("header", True).option("multiLine", True).csv(f"{out}/{name}")
+        read_single_csv(spark, f"{out}/{name}", frame.schema)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("report"), F.col("row_count"))
-        for name in REPORT_NAMES
+        for name, frame in zip(REPORT_NAMES, frames)
     ]
     result = counts[0]
     for c in counts[1:]:

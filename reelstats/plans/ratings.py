@@ -10,6 +10,7 @@ of checked size or else salts the hot movies of a shuffle join.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -384,8 +385,19 @@ def read_checked(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
 
 
 def sample_ratings(ratings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A repeatable Bernoulli sample: each row kept independently with ``fraction``."""
-    return ratings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A repeatable Bernoulli sample: each row kept independently with ``fraction``.
+
+    A row of a Parquet table is chosen by a hash of its file name, its position
+    there and the seed, so the sample is the same however Spark splits the files.
+    Rows from elsewhere have no such position; their sample is repeatable only
+    while they arrive in the same partitions.
+    """
+    try:
+        placed = ratings.select("*", F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)).alias("_draw"))
+    except AnalysisException:
+        return ratings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draws = 1 << 40
+    return placed.where(F.pmod("_draw", F.lit(draws)) < F.lit(int(fraction * draws))).drop("_draw")
 
 
 # -- rating habits ---------------------------------------------------------------

@@ -25,7 +25,7 @@ from reelstats.sources.tables import Catalog
 
 def project_columns(ratings: DataFrame) -> DataFrame:
     """movieId and rating of every rating row, nothing dropped."""
-    return ratings.drop("userId", "timestamp").select("movieId", "rating")
+    return ratings.select("movieId", "rating")
 
 
 PROJECT_COLUMNS_SQL = "SELECT movieId, rating FROM ratings"

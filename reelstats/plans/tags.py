@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.functions.columns import epoch_year
 from reelstats.functions.text import normalize_tag
 from reelstats.operators.ranking import top_k_per_group
 from reelstats.plans.shared import clean_movie_genres, movie_rating_totals
@@ -31,6 +32,23 @@ def tag_frequency(tags: DataFrame) -> DataFrame:
                  F.count_distinct("userId").alias("user_count")))
 
 
+def tag_trends_by_year(tags: DataFrame) -> DataFrame:
+    """Use of each normalized tag per calendar year (UTC) of tagging.
+
+    ``year_share`` is the tag's part of all tags of that year, so that years of
+    different activity can be compared.  Blank tags and rows without a
+    timestamp are left out.
+    """
+    used = (tags.where(F.col("timestamp").isNotNull())
+            .select(epoch_year("timestamp").alias("tag_year"), "userId", normalize_tag("tag").alias("tag"))
+            .where(F.col("tag").isNotNull()))
+    per_tag = used.groupBy("tag_year", "tag").agg(
+        F.count(F.lit(1)).alias("tag_count"), F.count_distinct("userId").alias("user_count"))
+    per_year = per_tag.groupBy("tag_year").agg(F.sum("tag_count").alias("n"))
+    return per_tag.join(per_year, "tag_year").select(
+        "tag_year", "tag", "tag_count", "user_count", (F.col("tag_count") / F.col("n")).alias("year_share"))
+
+
 def top_tags_per_movie(tags: DataFrame, k: int = 3) -> DataFrame:
     """Each tagged movie's ``k`` tags applied by the most distinct users, ties by tag."""
     per_tag = (normalized_tags(tags).groupBy("movieId", "tag")
@@ -90,6 +108,10 @@ def run_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_frequency(Catalog(spark, data_dir).tags)
 
 
+def run_tag_trends_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tag_trends_by_year(Catalog(spark, data_dir).tags)
+
+
 def run_top_tags_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_tags_per_movie(Catalog(spark, data_dir).tags)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from reelstats.sources.tables import read_csv_table
+from reelstats.sources.tables import LONE_NULL, read_csv_table
 
 
 def write_single_csv(df: DataFrame, folder: str, keep_order: bool = False) -> None:
@@ -13,7 +13,8 @@ def write_single_csv(df: DataFrame, folder: str, keep_order: bool = False) -> No
 
     Fields with commas, quotes or line breaks are quoted and inner quotes
     doubled (RFC 4180); nothing is trimmed; NULL is written as an empty
-    unquoted field and the empty string as ``""``.  An empty ``df`` still
+    unquoted field and the empty string as ``""``; in a table of one column NULL is
+    ``\\N``, because a blank line would not count as a row.  An empty ``df`` still
     produces one file holding only the header.
 
     ``keep_order=True`` keeps the row order of a sorted ``df`` by merging its
@@ -26,6 +27,7 @@ def write_single_csv(df: DataFrame, folder: str, keep_order: bool = False) -> No
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", LONE_NULL if len(df.columns) == 1 else "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(folder))

@@ -107,6 +107,16 @@ def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 EMPTY_MARK = "\ue000"
 
 
+# How a NULL is written in a table of one column, where an empty field would be
+# a blank line, which CSV readers skip.
+LONE_NULL = "\\N"
+
+
+def spans_lines(schema: T.StructType) -> bool:
+    """Whether a CSV record of ``schema`` may hold line breaks: only text fields can."""
+    return any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+
+
 def restore_empty_strings(df: DataFrame) -> DataFrame:
     """Turn the empty-field marker back into '' in every string column."""
     return df.select([
@@ -123,13 +133,18 @@ def read_csv_table(spark: SparkSession, path: str, name: str,
     fields are dropped.  A quoted empty field ("") is the empty string and an
     unquoted empty field is NULL.  ``escape='"'`` reads RFC 4180 quoting
     (inner quotes doubled); pass ``escape='\\\\'`` for backslash-escaped files.
+
+    A file with text fields is read by one task, because quoted line breaks
+    hide where its records begin; purely numeric files are split.
     """
-    raw = (spark.read.schema(schema or SCHEMAS[name])
+    schema = schema or SCHEMAS[name]
+    raw = (spark.read.schema(schema)
            .option("header", True)
            .option("mode", "PERMISSIVE")
            .option("quote", '"')
            .option("escape", escape)
-           .option("multiLine", True)
+           .option("multiLine", spans_lines(schema))
+           .option("nullValue", LONE_NULL if len(schema) == 1 else "")
            .option("emptyValue", EMPTY_MARK)
            .option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False)

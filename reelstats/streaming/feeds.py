@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats.functions.columns import contains_word, epoch_day
 from reelstats.plans.shared import exact_movie_genres
 from reelstats.sources.current_table import CurrentRatingsTable
-from reelstats.sources.tables import EMPTY_MARK, SCHEMAS, conform, restore_empty_strings
+from reelstats.sources.tables import EMPTY_MARK, SCHEMAS, conform, restore_empty_strings, spans_lines
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 
@@ -46,7 +46,7 @@ def read_feed(spark: SparkSession, path: str, name: str,
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if fmt == "csv":
         raw = (reader.option("header", True).option("mode", "PERMISSIVE")
-               .option("quote", '"').option("escape", '"').option("multiLine", True)
+               .option("quote", '"').option("escape", '"').option("multiLine", spans_lines(SCHEMAS[name]))
                .option("emptyValue", EMPTY_MARK)
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(path))
