@@ -17,7 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from reelstats.llm import word_bpe, words
-from reelstats.llm.common import map_batches, read
+from reelstats.llm.common import map_batches, read, saved
 
 VOCABULARY = "word_bpe_49k.json"
 #: Lengths are summed in ranges this wide first, so no sort sees all of them.
@@ -55,8 +55,11 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     ones), ``tokens_kept`` if longer ones are truncated at the limit, and
     ``tokens_lost``.  Between two occurring lengths, ``docs_cut`` is constant and
     ``tokens_kept`` grows by it for each token.  An empty histogram gives no row.
+
+    The histogram is saved first: it is read twice, and the texts behind it are
+    encoded once.
     """
-    rows = (histogram.withColumn("range", F.floor(F.col("n_tokens") / RANGE))
+    rows = (saved(histogram, "length-histogram").withColumn("range", F.floor(F.col("n_tokens") / RANGE))
             .withColumn("tokens", F.col("n_tokens") * F.col("n_docs")))
     later = W.partitionBy().orderBy(F.desc("range")).rowsBetween(W.unboundedPreceding, -1)
     everything = W.partitionBy()
