@@ -7,7 +7,7 @@ and the recursions run over positions, with one array operation for all words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,6 +40,9 @@ class Lattice:
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], ids[order]
         self.by_text = {pieces[i]: int(i) for i in ids}
+        self.written = [piece.replace(SPACE, " ").encode() for piece in pieces]
+        for byte, i in enumerate(byte_ids.tolist()):
+            self.written[i] = bytes([byte])
 
     @classmethod
     def from_model(cls, path: str, scores: np.ndarray | None = None) -> Lattice:
@@ -66,6 +69,10 @@ class Lattice:
         ids = self.byte_ids[list(char.encode("utf-8", "replace"))]
         return float(self.scores[ids].sum()), ids.tolist()
 
+    def spell(self, ids: Iterable[int]) -> bytes:
+        """The UTF-8 bytes that piece ids stand for, blanks included."""
+        return b"".join([self.written[i] for i in ids])
+
     def groups(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]]:
         """(word numbers, lengths, scores, piece ids) of words of similar length.
 

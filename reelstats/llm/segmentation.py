@@ -14,6 +14,7 @@ import heapq
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -116,9 +117,7 @@ def _lattice(path: str) -> Lattice:
 
 def decode(own: Lattice, ids: Iterable[int]) -> str:
     """The text that piece ids stand for."""
-    byte_of = {int(i): b for b, i in enumerate(own.byte_ids)}
-    raw = b"".join(bytes([byte_of[i]]) if i in byte_of else own.pieces[i].encode() for i in ids)
-    return raw.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
+    return own.spell(ids).decode("utf-8", "replace").removeprefix(" ")
 
 
 def segment_texts(docs: DataFrame, model: str, n: int = N_BEST, id_column: str = "doc_id",
@@ -138,13 +137,15 @@ def segment_texts(docs: DataFrame, model: str, n: int = N_BEST, id_column: str =
             found = cut_text(block.column("text"))
             vocabulary = [w.decode("utf-8", "replace").replace(" ", SPACE) for w in found.vocabulary.to_pylist()]
             best, loss, pieces = viterbi(own, vocabulary)
-            decoded = [decode(own, [*own.byte_ids[[97]].tolist(), *ids])[1:] for ids in pieces]
-            same = np.array([d == w.decode("utf-8", "replace") for d, w in zip(decoded, found.vocabulary.to_pylist())], dtype=bool)
-            raw = [np.array(ids, dtype="<u4").tobytes() for ids in pieces]
-            out, scores, exact = [], [], []
+            same = np.array([own.spell(ids) == w for ids, w in zip(pieces, found.vocabulary.to_pylist())], dtype=bool)
+            sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
+            flat = np.fromiter(chain.from_iterable(pieces), dtype="<u4", count=int(sizes.sum()))
+            per_word = sizes[found.codes]
+            raw = flat[words.ragged((np.cumsum(sizes) - sizes)[found.codes], per_word)].tobytes()
+            at = np.concatenate([[0], np.cumsum(per_word)])[found.first]
+            scores, exact = [], []
             for start, end in zip(found.first[:-1].tolist(), found.first[1:].tolist()):
                 codes = found.codes[start:end]
-                out.append(b"".join([raw[c] for c in codes.tolist()]))
                 least = np.argpartition(loss[codes], n - 2)[:n - 1] if 1 < n <= len(codes) else range(len(codes) if n > 1 else 0)
                 losses = [0.0]
                 for c in codes[list(least)].tolist():
@@ -159,7 +160,8 @@ def segment_texts(docs: DataFrame, model: str, n: int = N_BEST, id_column: str =
             if len(searched) > words.BLOCK_BYTES >> 5:
                 searched.clear()
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(out, pa.binary()), pa.array([len(o) // 4 for o in out], pa.int64()),
+                [block.column("doc_id"), pa.array([raw[a:b] for a, b in pairwise((at * 4).tolist())], pa.binary()),
+                 pa.array(np.diff(at)),
                  pa.array(scores, pa.list_(pa.float64())), pa.array(exact, pa.bool_())],
                 ["doc_id", "ids", "n_pieces", "scores", "exact"])
 
