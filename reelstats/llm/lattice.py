@@ -16,7 +16,9 @@ import sentencepiece
 from reelstats.llm.near_dedup import mix
 
 SPACE = "▁"
-GROUP_CELLS = 1 << 19
+GROUP_CELLS = 1 << 16
+#: Leading bits of a key that tell most strings which are no piece from the pieces.
+SIEVE_BITS = 20
 
 
 @lru_cache(maxsize=2)
@@ -39,6 +41,8 @@ class Lattice:
         keys = np.array([self._key(pieces[i]) for i in ids], dtype=np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], ids[order]
+        self.sieve = np.zeros(1 << SIEVE_BITS, dtype=bool)
+        self.sieve[keys >> np.uint64(64 - SIEVE_BITS)] = True
         self.by_text = {pieces[i]: int(i) for i in ids}
         self.written = [piece.replace(SPACE, " ").encode() for piece in pieces]
         for byte, i in enumerate(byte_ids.tolist()):
@@ -73,11 +77,22 @@ class Lattice:
         """The UTF-8 bytes that piece ids stand for, blanks included."""
         return b"".join([self.written[i] for i in ids])
 
+    def _find(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Score and id of the piece with each key; minus infinity and -1 where there is none."""
+        scores, ids = np.full(key.shape, -np.inf), np.full(key.shape, -1)
+        maybe = np.nonzero(self.sieve[key >> np.uint64(64 - SIEVE_BITS)])
+        wanted = key[maybe]
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        found = np.where(self.keys[at] == wanted, self.ids[at], -1)
+        ids[maybe] = found
+        scores[maybe] = np.where(found >= 0, self.scores[found], -np.inf)
+        return scores, ids
+
     def groups(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]]:
         """(word numbers, lengths, scores, piece ids) of words of similar length.
 
-        Entry l - 1 of the lists has a column for every start of a piece of l
-        characters: its score, or minus infinity, and its id.  A character
+        Entry l - 1 of the lists has a row for every start of a piece of l
+        characters and a column for every word: its score, or minus infinity, and its id.  A character
         spelled in bytes has id -1.
         """
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
@@ -90,17 +105,16 @@ class Lattice:
             rows = order[start:end]
             wide = int(lengths[rows[-1]])
             text = "".join([words[i].ljust(wide, "\0") for i in rows.tolist()])
-            codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32).reshape(len(rows), wide)
+            codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
+            codes = np.ascontiguousarray(codes.reshape(len(rows), wide).T)
             mixed = self._mixed(codes)
             key = np.zeros_like(mixed)
             scores, ids = [], []
             for size in range(1, min(self.longest, wide) + 1):
-                key = key[:, :wide - size + 1] * np.uint64(0x9E3779B97F4A7C15) + mixed[:, size - 1:]
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                hit = self.keys[at] == key
-                ids.append(np.where(hit, self.ids[at], -1))
-                scores.append(np.where(hit, self.scores[ids[-1]], -np.inf))
-            unknown = (ids[0] < 0) & (codes > 0)
+                key = key[:wide - size + 1] * np.uint64(0x9E3779B97F4A7C15) + mixed[size - 1:]
+                for found, own in zip((scores, ids), self._find(key)):
+                    found.append(own)
+            unknown = (ids[0] < 0) & (np.arange(wide)[:, None] < lengths[rows])
             for code in np.unique(codes[unknown]).tolist():
                 scores[0][unknown & (codes == code)] = self.spelled(chr(code))[0]
             yield rows, lengths[rows], scores, ids
@@ -114,14 +128,14 @@ class Lattice:
         """
         out = np.zeros(len(words))
         for rows, lengths, scores, _ in self.groups(words):
-            forward = np.full((len(rows), scores[0].shape[1] + 1), -np.inf)
-            forward[:, 0] = 0
-            for end in range(1, forward.shape[1]):
-                paths = np.stack([forward[:, end - size] + scores[size - 1][:, end - size]
+            forward = np.full((len(scores[0]) + 1, len(rows)), -np.inf)
+            forward[0] = 0
+            for end in range(1, len(forward)):
+                paths = np.stack([forward[end - size] + scores[size - 1][end - size]
                                   for size in range(1, min(end, len(scores)) + 1)])
                 best = paths.max(axis=0)
                 safe = np.where(np.isfinite(best), best, 0)
                 with np.errstate(divide="ignore"):
-                    forward[:, end] = safe + np.log(np.exp(paths - safe).sum(axis=0))
-            out[rows] = forward[np.arange(len(rows)), lengths]
+                    forward[end] = safe + np.log(np.exp(paths - safe).sum(axis=0))
+            out[rows] = forward[lengths, np.arange(len(rows))]
         return out

@@ -14,7 +14,7 @@ import heapq
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from reelstats.llm.lattice import SPACE, Lattice
 from reelstats.llm.lm_scoring import PIECES
 
 N_BEST = 4
+#: Words whose best segmentation a task keeps for its next blocks.
+MAX_SOLVED_WORDS = 500_000
 
 
 def best_segmentations(own: Lattice, word: str, n: int) -> list[tuple[float, list[int]]]:
@@ -64,37 +66,55 @@ def viterbi(own: Lattice, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray
     best, loss = np.zeros(len(vocabulary)), np.full(len(vocabulary), np.inf)
     pieces: list = [[] for _ in vocabulary]
     for rows, lengths, scores, ids in own.groups(vocabulary):
-        wide = scores[0].shape[1]
-        first, second = np.full((len(rows), wide + 1), -np.inf), np.full((len(rows), wide + 1), -np.inf)
-        size_of = np.zeros((len(rows), wide + 1), dtype=np.int64)
-        first[:, 0] = 0
-        for end in range(1, wide + 1):
+        shape = (len(scores[0]) + 1, len(rows))
+        first, second = np.full(shape, -np.inf), np.full(shape, -np.inf)
+        size_of, piece_of = np.zeros(shape, dtype=np.int64), np.full(shape, -1)
+        first[0] = 0
+        for end in range(1, len(first)):
             for size in range(1, min(end, len(scores)) + 1):
-                edge = scores[size - 1][:, end - size]
-                new = first[:, end - size] + edge
-                better = new > first[:, end]
-                second[:, end] = np.maximum(np.where(better, first[:, end], np.maximum(second[:, end], new)),
-                                            second[:, end - size] + edge)
-                first[:, end] = np.where(better, new, first[:, end])
-                size_of[better, end] = size
+                start = end - size
+                edge = scores[size - 1][start]
+                new = first[start] + edge
+                better = new > first[end]
+                runner_up = np.maximum(np.minimum(first[end], new), second[start] + edge)
+                np.maximum(second[end], runner_up, out=second[end])
+                np.copyto(first[end], new, where=better)
+                np.copyto(size_of[end], size, where=better)
+                np.copyto(piece_of[end], ids[size - 1][start], where=better)
         every = np.arange(len(rows))
-        best[rows] = first[every, lengths]
-        loss[rows] = first[every, lengths] - second[every, lengths]
-        at, active = lengths.copy(), every
+        best[rows] = first[lengths, every]
+        loss[rows] = first[lengths, every] - second[lengths, every]
+        at, active, steps = lengths.copy(), every, []
         while len(active):
-            size = size_of[active, at[active]]
-            start = at[active] - size
-            for k, row in zip(np.flatnonzero(size).tolist(), active[size > 0].tolist()):
-                pieces[rows[row]].append(int(ids[size[k] - 1][row, start[k]]))
-            at[active] = start
-            active = active[(start > 0) & (size > 0)]
+            ends = at[active]
+            steps.append((active, piece_of[ends, active]))
+            at[active] = ends - size_of[ends, active]
+            active = active[at[active] > 0]
+        word, piece = (np.concatenate(part) for part in zip(*reversed(steps)))
+        flat = piece[np.argsort(word, kind="stable")].tolist()
+        edges = np.concatenate([[0], np.cumsum(np.bincount(word))]).tolist()
+        for row, (start, end) in zip(rows.tolist(), pairwise(edges)):
+            pieces[row] = flat[start:end]
     for word, own_ids in zip(vocabulary, pieces):
-        own_ids.reverse()
         if -1 in own_ids:
             own_ids[:] = best_segmentations(own, word, 1)[0][1]
     return best, loss, pieces
 
 
+def solve(own: Lattice, new: list[bytes]) -> dict[bytes, tuple[float, float, bytes, bool]]:
+    """Best score, loss of the second best, piece ids and exactness of every word."""
+    best, loss, pieces = viterbi(own, [_signed(word) for word in new])
+    flat = np.fromiter(chain.from_iterable(pieces), dtype="<u4").tobytes()
+    edges = accumulate((4 * len(ids) for ids in pieces), initial=0)
+    return {word: (b, d, flat[start:end], own.spell(ids) == word)
+            for word, b, d, ids, (start, end) in zip(new, best.tolist(), loss.tolist(), pieces, pairwise(edges))}
+
+
+def _signed(word: bytes) -> str:
+    """A word with the vocabulary's sign for each blank."""
+    return word.decode("utf-8", "replace").replace(" ", SPACE)
+
+
 def cut_text(texts: pa.Array) -> words.Words:
     """Texts with a leading blank, cut before each run of blanks and around line ends."""
     data, at = words.text_bytes(pa.array([" " + (t or "") if t else "" for t in texts.to_pylist()], pa.string()))
@@ -132,14 +152,19 @@ def segment_texts(docs: DataFrame, model: str, n: int = N_BEST, id_column: str =
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _lattice(model)
-        searched: dict[str, list[float]] = {}
+        searched: dict[bytes, list[float]] = {}
+        solved: dict[bytes, tuple[float, float, bytes, bool]] = {}
         for block in words.blocks(batches):
             found = cut_text(block.column("text"))
-            vocabulary = [w.decode("utf-8", "replace").replace(" ", SPACE) for w in found.vocabulary.to_pylist()]
-            best, loss, pieces = viterbi(own, vocabulary)
-            same = np.array([own.spell(ids) == w for ids, w in zip(pieces, found.vocabulary.to_pylist())], dtype=bool)
-            sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
-            flat = np.fromiter(chain.from_iterable(pieces), dtype="<u4", count=int(sizes.sum()))
+            vocabulary = found.vocabulary.to_pylist()
+            if len(solved) > MAX_SOLVED_WORDS:
+                solved.clear()
+            solved |= solve(own, [word for word in vocabulary if word not in solved])
+            ways = [solved[word] for word in vocabulary]
+            best, loss = np.array([w[0] for w in ways]), np.array([w[1] for w in ways])
+            same = np.array([w[3] for w in ways], dtype=bool)
+            sizes = np.array([len(w[2]) // 4 for w in ways], dtype=np.int64)
+            flat = np.frombuffer(b"".join([w[2] for w in ways]), dtype="<u4")
             per_word = sizes[found.codes]
             raw = flat[words.ragged((np.cumsum(sizes) - sizes)[found.codes], per_word)].tobytes()
             at = np.concatenate([[0], np.cumsum(per_word)])[found.first]
@@ -152,8 +177,8 @@ def segment_texts(docs: DataFrame, model: str, n: int = N_BEST, id_column: str =
                     if np.isfinite(loss[c]):
                         word = vocabulary[c]
                         if word not in searched:
-                            ways = best_segmentations(own, word, n)
-                            searched[word] = [ways[0][0] - score for score, _ in ways]
+                            ranked = best_segmentations(own, _signed(word), n)
+                            searched[word] = [ranked[0][0] - score for score, _ in ranked]
                         losses = heapq.nsmallest(n, [a + b for a in losses for b in searched[word]])
                 scores.append([float(best[codes].sum()) - x for x in losses])
                 exact.append(bool(same[codes].all()))
