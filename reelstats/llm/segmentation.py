@@ -110,6 +110,17 @@ def solve(own: Lattice, new: list[bytes]) -> dict[bytes, tuple[float, float, byt
             for word, b, d, ids, (start, end) in zip(new, best.tolist(), loss.tolist(), pieces, pairwise(edges))}
 
 
+def ranked_ids(own: Lattice, word: bytes, best: bytes, n: int) -> list[tuple[float, bytes]]:
+    """(loss, piece ids) of the ``n`` best segmentations of one word, beginning with ``best``.
+
+    Where others score the same, the search may rank them before ``best``.
+    """
+    ranked = best_segmentations(own, _signed(word), n)
+    others = [(ranked[0][0] - score, ids) for score, pieces in ranked
+              if (ids := np.array(pieces, dtype="<u4").tobytes()) != best]
+    return [(0.0, best), *others[:n - 1]]
+
+
 def _signed(word: bytes) -> str:
     """A word with the vocabulary's sign for each blank."""
     return word.decode("utf-8", "replace").replace(" ", SPACE)
@@ -142,17 +153,18 @@ def decode(own: Lattice, ids: Iterable[int]) -> str:
 
 def segment_texts(docs: DataFrame, model: str, n: int = N_BEST, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
-    """The best segmentation of every text and the scores of the ``n`` best.
+    """The ``n`` best segmentations of every text.
 
     Returns one row per input row: ``doc_id``, ``ids`` (little-endian 32-bit piece
-    ids), ``n_pieces``, ``scores`` (best first; fewer than ``n`` if there are not as
-    many) and ``exact``, whether decoding the ids gives the text back.  It is
+    ids of the best), ``n_pieces`` (their number), ``other_ids`` (the ids of the
+    second best and so on), ``scores`` (best first; fewer than ``n`` if there are not
+    as many) and ``exact``, whether decoding the ids gives the text back.  It is
     false only where the text itself has the vocabulary's blank sign.  A null or
     empty text has no pieces and the one score 0.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _lattice(model)
-        searched: dict[bytes, list[float]] = {}
+        searched: dict[bytes, list[tuple[float, bytes]]] = {}
         solved: dict[bytes, tuple[float, float, bytes, bool]] = {}
         for block in words.blocks(batches):
             found = cut_text(block.column("text"))
@@ -167,34 +179,46 @@ def segment_texts(docs: DataFrame, model: str, n: int = N_BEST, id_column: str =
             flat = np.frombuffer(b"".join([w[2] for w in ways]), dtype="<u4")
             per_word = sizes[found.codes]
             raw = flat[words.ragged((np.cumsum(sizes) - sizes)[found.codes], per_word)].tobytes()
-            at = np.concatenate([[0], np.cumsum(per_word)])[found.first]
-            scores, exact = [], []
+            edges = np.concatenate([[0], np.cumsum(per_word)])
+            at = edges[found.first]
+            scores, others, exact = [], [], []
+
+            def replaced(start: int, end: int, changed: tuple) -> bytes:
+                """Ids of the words from ``start`` to ``end``, some of them cut another way."""
+                parts = []
+                for i, k in changed:
+                    parts += [raw[4 * edges[start]:4 * edges[i]], searched[vocabulary[found.codes[i]]][k][1]]
+                    start = i + 1
+                return b"".join([*parts, raw[4 * edges[start]:4 * edges[end]]])
+
             for start, end in zip(found.first[:-1].tolist(), found.first[1:].tolist()):
                 codes = found.codes[start:end]
                 least = np.argpartition(loss[codes], n - 2)[:n - 1] if 1 < n <= len(codes) else range(len(codes) if n > 1 else 0)
-                losses = [0.0]
-                for c in codes[list(least)].tolist():
+                ranks = [(0.0, ())]  # loss, and the words that are cut another way, each with its rank
+                for i in sorted(least):
+                    c = codes[i]
                     if np.isfinite(loss[c]):
                         word = vocabulary[c]
                         if word not in searched:
-                            ranked = best_segmentations(own, _signed(word), n)
-                            searched[word] = [ranked[0][0] - score for score, _ in ranked]
-                        losses = heapq.nsmallest(n, [a + b for a in losses for b in searched[word]])
-                scores.append([float(best[codes].sum()) - x for x in losses])
+                            searched[word] = ranked_ids(own, word, ways[c][2], n)
+                        ranks = heapq.nsmallest(n, [(a + b, (*changed, (start + i, k)) if k else changed)
+                                                    for a, changed in ranks for k, (b, _) in enumerate(searched[word])])
+                scores.append([float(best[codes].sum()) - x for x, _ in ranks])
+                others.append([replaced(start, end, changed) for _, changed in ranks[1:]])
                 exact.append(bool(same[codes].all()))
             if len(searched) > words.BLOCK_BYTES >> 5:
                 searched.clear()
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array([raw[a:b] for a, b in pairwise((at * 4).tolist())], pa.binary()),
-                 pa.array(np.diff(at)),
+                 pa.array(np.diff(at)), pa.array(others, pa.list_(pa.binary())),
                  pa.array(scores, pa.list_(pa.float64())), pa.array(exact, pa.bool_())],
-                ["doc_id", "ids", "n_pieces", "scores", "exact"])
+                ["doc_id", "ids", "n_pieces", "other_ids", "scores", "exact"])
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return map_batches(texts, run, "doc_id long, ids binary, n_pieces long, scores array<double>, exact boolean")
+    return map_batches(texts, run, "doc_id long, ids binary, n_pieces long, other_ids array<binary>, scores array<double>, exact boolean")
 
 
 def run_segment_texts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """Segmentation of every document: piece count, checksum and the scores of the four best."""
+    """The four best segmentations of every document with their scores; piece count and checksum of the best."""
     found = segment_texts(read(spark, folder, "documents"), model or os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
-    return found.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), "scores", "exact")
+    return found.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), "scores", "exact", "ids", "other_ids")
