@@ -50,6 +50,11 @@ def features(texts: pa.Array) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
+def has_letter(texts: pa.Array) -> np.ndarray:
+    """Which texts have a letter of any script."""
+    return np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], dtype=bool)
+
+
 def separate(x: np.ndarray, y: np.ndarray, steps: int = 200, ridge: float = 1e-4) -> np.ndarray:
     """Weights and offset of a linear support vector machine for labels 1 and -1.
 
@@ -107,7 +112,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         names = np.full(len(texts), UNDETERMINED, dtype=object)
         scores = np.zeros(len(texts))
-        written = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], dtype=bool)
+        written = has_letter(texts)
         if self.within and written.any():
             x = features(texts)
             family, sure = self.families.decide(x)
@@ -144,19 +149,20 @@ def learn(docs: DataFrame, rows: int = TRAIN_ROWS) -> LanguageModel:
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
-    """Predicted language of every row: ``doc_id``, ``lang_pred``, ``score``.
+    """Predicted language of every row: ``doc_id``, ``lang_pred``, ``score``, ``written``.
 
-    Only the text counts.  A null text and a text without a letter are ``und``
-    with score 0.
+    Only the text counts.  A null text and a text without a letter are not
+    ``written``; they are ``und`` with score 0.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in words.blocks(batches):
             names, scores = model.predict(block.column("text"))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
-                                             ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(names, pa.string()), pa.array(scores),
+                                              pa.array(has_letter(block.column("text")))],
+                                             ["doc_id", "lang_pred", "score", "written"])
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return map_batches(texts, run, "doc_id long, lang_pred string, score double")
+    return map_batches(texts, run, "doc_id long, lang_pred string, score double, written boolean")
 
 
 def run_identify_languages(spark: SparkSession, folder: str) -> DataFrame:
