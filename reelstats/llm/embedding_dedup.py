@@ -61,7 +61,7 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
     unit = np.frombuffer(b"".join(rows["unit"]), dtype=np.float64).reshape(len(rows), -1)
     rotated, code, factor = encode(unit)
     left, right = (np.flatnonzero(rows["side"].isin(sides)) for sides in (["left", "both"], ["right", "both"]))
-    a, b = [], []
+    a, b = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]  # there may be no candidates
     for part in np.array_split(left, -(-len(left) // 512) or 1):
         _, most = estimate(rotated[part], code[right], factor[right])
         i, j = np.nonzero(most >= MIN_COSINE - SLACK)
