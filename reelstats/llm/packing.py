@@ -7,6 +7,9 @@ one round of its target.  Because the state after w windows follows from the
 queue totals alone (:class:`Mixture`), every partition can start from the
 deficits that the partitions before it leave behind, without waiting for them.
 
+With many sources, groups of queues are scheduled first and then the queues of
+each group (:class:`Nest`), so that no step handles more than a few hundred.
+
 Documents are cut where a queue's share of a window ends.  All windows are
 full except the very last one.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,35 +34,56 @@ from reelstats.operators.skew import lookup_join
 
 WINDOW = 2048
 END_ID = 1
-#: Sources with a queue of their own; smaller ones share one more queue.
+#: Queues that are scheduled together; more are nested in groups.
 MAX_QUEUES = 255
 #: Tokens handled at once by the schedule, so that products fit 64 bits.
 STRETCH = 1 << 30
 
 
-class Mixture:
-    """The deficit round-robin schedule over queues with the given token totals.
+def stretches(totals: list[int], targets: list[float] | None = None) -> np.ndarray:
+    """What every queue (columns) has given whenever one of them runs out (rows), from 0 on.
 
     ``targets`` are the queues' shares of a window, in proportion to the totals
     by default, so that all queues end together.  With other targets, a queue
-    that runs out leaves its share to the others.  Token k of a queue with
-    share p is due at time k / p; windows take tokens in the order of due
-    times, ties in queue order.
+    that runs out leaves its share to the others.
+    """
+    left, marks = [int(t) for t in totals], [[0] * len(totals)]
+    while any(left):
+        share = [Fraction(targets[q]).limit_denominator(10**6) if targets and n else n for q, n in enumerate(left)]
+        if not any(share):
+            share = left
+        rounds = min(Fraction(n) / s for n, s in zip(left, share) if s)
+        taken = [min(n, int(s * rounds)) for n, s in zip(left, share)]
+        marks.append([m + t for m, t in zip(marks[-1], taken)])
+        left = [n - t for n, t in zip(left, taken)]
+    return np.array(marks, dtype=np.int64)
+
+
+class Mixture:
+    """The deficit round-robin schedule over queues with the given token totals.
+
+    ``targets`` are as in :func:`stretches`.  Token k of a queue with share p is due
+    at time k / p; windows take tokens in the order of due times, ties in queue
+    order.
     """
 
     def __init__(self, totals: list[int], targets: list[float] | None = None):
-        left, marks = [int(t) for t in totals], [[0] * len(totals)]
-        while any(left):
-            share = [Fraction(targets[q]).limit_denominator(10**6) if targets and n else n for q, n in enumerate(left)]
-            if not any(share):
-                share = left
-            rounds = min(Fraction(n) / s for n, s in zip(left, share) if s)
-            taken = [min(n, int(s * rounds)) for n, s in zip(left, share)]
-            pieces = -(-sum(taken) // STRETCH)
-            marks += [[m + t * i // pieces for m, t in zip(marks[-1], taken)] for i in range(1, pieces + 1)]
-            left = [n - t for n, t in zip(left, taken)]
+        self._follow(stretches(totals, targets))
+
+    @classmethod
+    def along(cls, marks: np.ndarray) -> Mixture:
+        """The schedule that reaches the given rows of :func:`stretches`."""
+        own = cls.__new__(cls)
+        own._follow(marks)
+        return own
+
+    def _follow(self, marks: np.ndarray) -> None:
+        fine = [marks[:1]]
+        for before, after in pairwise(marks.tolist()):
+            pieces = -(-(sum(after) - sum(before)) // STRETCH)
+            fine += [[[b + (a - b) * i // pieces for b, a in zip(before, after)]] for i in range(1, pieces + 1)]
         # marks[r] holds what every queue has given when stretch r begins.
-        self.marks = np.array(marks, dtype=np.int64)
+        self.marks = np.concatenate(fine).astype(np.int64)
         self.at = self.marks.sum(axis=1)
 
     def taken(self, placed: np.ndarray) -> np.ndarray:
@@ -93,6 +118,71 @@ class Mixture:
                 return window
             window = window + later
 
+    def order(self, queue: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """How many tokens of all queues come before the token at ``position`` of ``queue``."""
+        r = np.array([np.searchsorted(self.marks[:, q], p, side="right") - 1 for q, p in zip(queue, position)], int)
+        share = self.marks[r + 1, queue] - self.marks[r, queue]
+        near = self.at[r] + (position - self.marks[r, queue]) * (self.at[r + 1] - self.at[r]) // share
+        low, high = np.maximum(near - 1, 0), near + self.marks.shape[1] + 1
+        while (low < high).any():
+            middle = (low + high) // 2
+            given = self.taken(middle + 1)[np.arange(len(queue)), queue] > position
+            low, high = np.where(given, low, middle + 1), np.where(given, middle, high)
+        return low
+
+
+class Nest:
+    """The schedule over any number of queues, at most :data:`MAX_QUEUES` of them or their groups at a time.
+
+    ``marks`` are the rows of :func:`stretches` over all queues.  A group takes what its
+    queues take together, stretch by stretch, so shares are those of one
+    large :class:`Mixture` up to a few tokens.
+    """
+
+    def __init__(self, marks: np.ndarray):
+        self.size = 1
+        while self.size * MAX_QUEUES < marks.shape[1]:
+            self.size *= MAX_QUEUES
+        starts = range(0, marks.shape[1], self.size)
+        self.top = Mixture.along(np.add.reduceat(marks, starts, axis=1))
+        self.groups = [Nest(marks[:, k:k + self.size]) for k in starts] if self.size > 1 else []
+
+    def _inner(self, queue: np.ndarray) -> Iterator[tuple[Nest, np.ndarray]]:
+        """Each group that has some of the queues, and where these are."""
+        if self.groups:
+            for g in np.unique(queue // self.size).tolist():
+                yield self.groups[g], np.flatnonzero(queue // self.size == g)
+
+    def _placed(self, queue: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Positions in the queues of the top schedule."""
+        position = position.copy()
+        for group, rows in self._inner(queue):
+            own = queue[rows] % self.size
+            position[rows] = group.top.order(own // group.size, group._placed(own, position[rows]))
+        return position
+
+    def windows(self, queue: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Window that takes the token at ``position`` of ``queue``."""
+        return self.top.windows(queue // self.size, self._placed(queue, position))
+
+    def shares(self, queue: np.ndarray, window: np.ndarray, low: np.ndarray | None = None,
+               high: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First token of ``queue`` in ``window``, the one after its last, and the tokens before them there.
+
+        ``low`` and ``high`` bound what this schedule gives to the window.
+        """
+        if low is None:
+            low, high = window * WINDOW, (window + 1) * WINDOW
+        _, first, where = np.unique(window, return_index=True, return_inverse=True)
+        begin, end = self.top.taken(low[first]), self.top.taken(high[first])
+        room = np.cumsum(end - begin, axis=1) - (end - begin)
+        own = queue // self.size
+        begin, end, room = begin[where, own], end[where, own], room[where, own]
+        for group, rows in self._inner(queue):
+            begin[rows], end[rows], inner = group.shares(queue[rows] % self.size, window[rows], begin[rows], end[rows])
+            room[rows] += inner
+        return begin, end, room
+
 
 def _tokenize(vocabulary: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +205,7 @@ def _tokenize(vocabulary: str):
     return run
 
 
-def _pack(mixture: Mixture):
+def _pack(mixture: Nest):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in words.blocks(batches, "ids"):
             queue, begin, size = (block.column(c).to_numpy() for c in ("queue", "begin", "n_tokens"))
@@ -123,13 +213,10 @@ def _pack(mixture: Mixture):
             pieces = last - first + 1
             doc = np.repeat(np.arange(len(queue)), pieces)
             window = words.ragged(first, pieces)
-            distinct, where = np.unique(window, return_inverse=True)
-            low, high = mixture.taken(distinct * WINDOW), mixture.taken((distinct + 1) * WINDOW)
-            room = np.cumsum(high - low, axis=1) - (high - low)
-            q = queue[doc]
-            start = np.maximum(begin[doc], low[where, q])
-            length = np.minimum((begin + size)[doc], high[where, q]) - start
-            offset = room[where, q] + start - low[where, q]
+            low, high, room = mixture.shares(queue[doc], window)
+            start = np.maximum(begin[doc], low)
+            length = np.minimum((begin + size)[doc], high) - start
+            offset = room + start - low
             start -= begin[doc]
             keep = length > 0  # a queue may have no token in a window
             doc, window, start, length, offset = (x[keep] for x in (doc, window, start, length, offset))
@@ -165,19 +252,19 @@ def pack_documents(docs: DataFrame, vocabulary: str, targets: dict[str, float] |
     # A lane is what one partition holds of one source.
     lanes = saved(tokens.groupBy("lane", "source").agg(F.sum("n_tokens").alias("n")), "token-lanes")
     sources = lanes.groupBy("source").agg(F.sum("n").alias("n"))
-    largest = sources.orderBy(F.desc("n"), "source").limit(MAX_QUEUES).collect()
-    queues = docs.sparkSession.createDataFrame([(r["source"], q) for q, r in enumerate(largest)], "source string, queue int")
-    numbered = lanes.join(F.broadcast(queues), lanes["source"].eqNullSafe(queues["source"]), "left").select(
-        lanes["lane"], "n", F.coalesce("queue", F.lit(len(largest))).alias("queue"))
+    sizes = sources.orderBy(F.desc("n"), "source").toArrow()
+    names, totals = sizes["source"].to_pylist(), sizes["n"].to_pylist()
+    queues = docs.sparkSession.createDataFrame(
+        pa.table({"source": pa.array(names, pa.string()), "queue": pa.array(range(len(names)), pa.int32())}))
+    numbered = lanes.join(F.broadcast(queues), lanes["source"].eqNullSafe(queues["source"])).select("lane", "n", "queue")
     earlier = W.partitionBy("queue").orderBy("lane").rowsBetween(W.unboundedPreceding, -1)
     starts = saved(numbered.select("lane", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lane_begin")),
                    "token-lane-starts")
-    totals = [r["n"] for r in largest] + [(sources.agg(F.sum("n")).first()[0] or 0) - sum(r["n"] for r in largest)]
-    shares = targets and [targets.get(r["source"], 0.0) for r in largest] + [0.0]
+    shares = targets and [targets.get(name, 0.0) for name in names]
     placed = (lookup_join(tokens, starts, "lane", "inner")
               .select("doc_id", "queue", (F.col("lane_begin") + F.col("before")).alias("begin"), "n_tokens", "ids"))
     return map_batches(
-        placed, _pack(Mixture(totals, shares)),
+        placed, _pack(Nest(stretches(totals or [0], shares))),
         "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
