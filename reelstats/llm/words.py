@@ -75,12 +75,13 @@ def cut(data: np.ndarray, edges: np.ndarray, wanted: np.ndarray, at: np.ndarray)
                  np.searchsorted(edges[:-1][wanted], at))
 
 
-def split(texts: pa.Array) -> Words:
-    """White-space separated words of every text, A to Z in lower case."""
+def split(texts: pa.Array, lower: bool = True) -> Words:
+    """White-space separated words of every text, A to Z in lower case unless ``lower`` is false."""
     data, at = text_bytes(texts)
     if not len(data):
         return Words(np.zeros(0, dtype=np.int64), pa.array([], pa.large_binary()), np.zeros(len(at), dtype=np.int64))
-    data = LOWER[data]
+    if lower:
+        data = LOWER[data]
     space = SPACE[data]
     edge = np.ones(len(data) + 1, dtype=bool)
     np.not_equal(space[1:], space[:-1], out=edge[1:-1])
