@@ -34,7 +34,7 @@ BYTE_PAIRS = "byte_bpe_50k.json"
 #: Words whose alignment a task keeps for its next blocks.
 MAX_SOLVED_WORDS = 300_000
 #: Words encoded in one call.
-JOINED_WORDS = 64
+JOINED_WORDS = 256
 #: Pairs with at least this part of all counts are sent to every task: as many at most.
 FREQUENT = 100_000
 #: White space outside ASCII; a blank after it does not begin a word of its own.
@@ -74,35 +74,38 @@ class Aligner:
         same = {self.written[1][i]: i for i in sorted(n, key=lambda i: not self.second.is_byte(i)) if not self.second.is_control(i)}
         #: Id in the second vocabulary with the same bytes as each id of the first, or -1.
         self.same = np.array([same.get(token, -1) for token in self.written[0]])
+        self.exact_names = np.array([f"{a}|{b}" for a, b in enumerate(self.same.tolist())], dtype=object)
         self.sizes = [np.array([len(token) for token in own]) for own in self.written]
         self.solved: dict[bytes, tuple[int, int, int, bytes, bytes]] = {}
 
     def _ids(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
         """Ids of texts that begin with a blank, in both vocabularies."""
-        a = [e.ids for e in self.first.encode_batch(texts, add_special_tokens=False)]
+        a = [e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)]
         b = self.second.encode([t[1:] for t in texts], num_threads=1)  # the second adds a blank itself
         return [(x, y if t != " " else [self.blank]) for t, x, y in zip(texts, a, b)]
 
-    def _align(self, new: list[bytes], ids: tuple[list[int], list[int]]) -> bool:
-        """Link the tokens of ``new`` words in a row; false if the ids do not spell them."""
-        whole = b"".join(new)
-        if any(b"".join([own[i] for i in side]) != whole for own, side in zip(self.written, ids)):
-            return False
-        a, b = (np.array(side) for side in ids)
+    def _align(self, new: list[bytes], a: np.ndarray, b: np.ndarray) -> None:
+        """Link the tokens of words in a row, which both lists of ids spell."""
         ends_a, ends_b = (np.cumsum(size[side]) for size, side in zip(self.sizes, (a, b)))
+        both = np.concatenate([ends_a, ends_b])
+        both.sort(kind="stable")  # two sorted parts
+        last = np.append(both[1:] != both[:-1], True)
         # Each stretch between two token ends lies in one token on either side: a link.
-        stops = np.union1d(ends_a, ends_b)
+        stops = both[last]
         links = a[np.searchsorted(ends_a, stops)] << 32 | b[np.searchsorted(ends_b, stops)]
-        groups = np.intersect1d(ends_a, ends_b)
+        groups = both[1:][both[1:] == both[:-1]]
+        after_a, after_b = np.searchsorted(ends_a, groups) + 1, np.searchsorted(ends_b, groups) + 1
+        before_a, before_b = np.append(0, after_a[:-1]), np.append(0, after_b[:-1])
+        named = self.exact_names[a[before_a]]
+        irregular = (after_a - before_a > 1) | (after_b - before_b > 1) | (self.same[a[before_a]] != b[before_b])
+        names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
+        rest = [part[irregular].tolist() for part in (before_a, after_a, before_b, after_b)]
+        named[irregular] = [f"{','.join(names_a[i:j])}|{','.join(names_b[k:l])}" for i, j, k, l in zip(*rest)]
+        named, raw = named.tolist(), links.tobytes()
         borders = np.cumsum([0, *map(len, new)])
         cuts = [np.searchsorted(ends, borders, side="right").tolist() for ends in (ends_a, ends_b, groups, stops)]
-        names = [[",".join(map(str, side[i:j])) for i, j in pairwise([0, *(np.searchsorted(ends, groups) + 1).tolist()])]
-                 for side, ends in zip(ids, (ends_a, ends_b))]
-        named, raw = [f"{x}|{y}" for x, y in zip(*names)], links.tobytes()
-        for k, word in enumerate(new):
-            (a0, a1), (b0, b1), (g0, g1), (l0, l1) = (cut[k:k + 2] for cut in cuts)
+        for word, (a0, a1), (b0, b1), (g0, g1), (l0, l1) in zip(new, *map(pairwise, cuts)):
             self.solved[word] = (a1 - a0, b1 - b0, g1 - g0, ";".join(named[g0:g1]).encode(), raw[8 * l0:8 * l1])
-        return True
 
     def learn(self, new: list[bytes]) -> None:
         """Align distinct words; many are joined for one call unless they end in white space."""
@@ -112,9 +115,20 @@ class Aligner:
         rows = [joined[i:i + JOINED_WORDS] for i in range(0, len(joined), JOINED_WORDS)] + [[i] for i in alone]
         while rows:
             found = self._ids(["".join([texts[i] for i in row]) for row in rows])
-            failed = [row for row, ids in zip(rows, found) if not self._align([new[i] for i in row], ids)]
-            self.solved.update({new[row[0]]: (-1, 0, 0, b"", b"") for row in failed if len(row) == 1})
-            rows = [[i] for row in failed if len(row) > 1 for i in row]
+            spelled, failed, sides = [], [], ([], [])
+            for row, ids in zip(rows, found):
+                whole = b"".join([new[i] for i in row])
+                if all(b"".join(map(written.__getitem__, own)) == whole for written, own in zip(self.written, ids)):
+                    spelled += [new[i] for i in row]
+                    for side, own in zip(sides, ids):
+                        side += own
+                elif len(row) > 1:
+                    failed += row
+                else:
+                    self.solved[whole] = (-1, 0, 0, b"", b"")
+            if spelled:
+                self._align(spelled, *map(np.array, sides))
+            rows = [[i] for i in failed]
 
 
 @lru_cache(maxsize=1)
