@@ -20,9 +20,9 @@ YEAR_PATTERN = r"\((\d{4})\)"
 # The catalog's placeholder for a movie without genres.
 NO_GENRES = "(no genres listed)"
 
-# Characters that may not touch a searched word: letters, combining marks,
-# decimal digits of any script, and the underscore.
-_WORD_CHARS = r"\p{L}\p{M}\p{Nd}_"
+# Characters that may not touch a searched word: letters and decimal digits of
+# any script, the underscore, and accents written as characters of their own.
+_WORD_CHARS = r"\p{L}\p{Nd}_\p{Mn}"
 
 SECONDS_PER_DAY = 86400
 
@@ -66,13 +66,14 @@ def release_year(title: Column | str = "title") -> Column:
 def word_pattern(word: str) -> str:
     """Java regex matching ``word`` in any letter case as a whole word.
 
-    The word may not be touched by a letter, combining mark, digit or
-    underscore of any script: 'dark comedy' and 'COMEDY-drama' contain
-    'comedy'; 'tragicomedy', 'comedy_club' and 'écomedy' do not.
+    The word may not be touched by a letter, digit or underscore of any script:
+    'dark comedy' and 'COMEDY-drama' contain 'comedy'; 'tragicomedy',
+    'comedy_club' and 'écomedy' do not.  An accent that is a character of its own
+    belongs to what it follows, so one after a blank does not count.
     """
     if not word:
         raise ValueError("the searched word must not be empty")
-    return (rf"(?iu)(^|[^{_WORD_CHARS}])" + re.escape(word)
+    return (rf"(?iu)(^|[^{_WORD_CHARS}])\p{{Mn}}*" + re.escape(word)
             + rf"($|[^{_WORD_CHARS}])")
 
 

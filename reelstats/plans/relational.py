@@ -59,7 +59,7 @@ def filter_word(tags: DataFrame, word: str = "comedy") -> DataFrame:
 
 FILTER_WORD_SQL = r"""
 SELECT * FROM tags
-WHERE regexp_matches(tag, '(?i)(^|[^\p{L}\p{M}\p{Nd}_])comedy($|[^\p{L}\p{M}\p{Nd}_])')
+WHERE regexp_matches(tag, '(?i)(^|[^\p{L}\p{Mn}\p{Nd}_])\p{Mn}*comedy($|[^\p{L}\p{Mn}\p{Nd}_])')
 """
 
 
@@ -192,7 +192,7 @@ def global_sum(tags: DataFrame, word: str = "comedy") -> DataFrame:
 
 GLOBAL_SUM_SQL = r"""
 SELECT CAST(sum(1) AS BIGINT) AS total FROM tags
-WHERE regexp_matches(tag, '(?i)(^|[^\p{L}\p{M}\p{Nd}_])comedy($|[^\p{L}\p{M}\p{Nd}_])')
+WHERE regexp_matches(tag, '(?i)(^|[^\p{L}\p{Mn}\p{Nd}_])\p{Mn}*comedy($|[^\p{L}\p{Mn}\p{Nd}_])')
 """
 
 
@@ -211,7 +211,7 @@ def dedup_by_key(tags: DataFrame, word: str = "comedy") -> DataFrame:
 
 DEDUP_BY_KEY_SQL = r"""
 SELECT DISTINCT movieId FROM tags
-WHERE regexp_matches(tag, '(?i)(^|[^\p{L}\p{M}\p{Nd}_])comedy($|[^\p{L}\p{M}\p{Nd}_])')
+WHERE regexp_matches(tag, '(?i)(^|[^\p{L}\p{Mn}\p{Nd}_])\p{Mn}*comedy($|[^\p{L}\p{Mn}\p{Nd}_])')
 """
 
 

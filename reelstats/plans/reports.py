@@ -155,7 +155,7 @@ def movies_tagged_count(tags: DataFrame, word: str = "comedy") -> DataFrame:
 
 MOVIES_TAGGED_COUNT_SQL = r"""
 SELECT count(DISTINCT movieId) AS movie_count FROM tags
-WHERE regexp_matches(tag, '(?i)(^|[^\p{L}\p{M}\p{Nd}_])comedy($|[^\p{L}\p{M}\p{Nd}_])')
+WHERE regexp_matches(tag, '(?i)(^|[^\p{L}\p{Mn}\p{Nd}_])\p{Mn}*comedy($|[^\p{L}\p{Mn}\p{Nd}_])')
 """
 
 

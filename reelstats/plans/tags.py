@@ -35,18 +35,18 @@ def tag_frequency(tags: DataFrame) -> DataFrame:
 def tag_trends_by_year(tags: DataFrame) -> DataFrame:
     """Use of each normalized tag per calendar year (UTC) of tagging.
 
-    ``year_share`` is the tag's part of all tags of that year, so that years of
+    ``tag_share`` is the tag's part of all tags of that year, so that years of
     different activity can be compared.  Blank tags and rows without a
     timestamp are left out.
     """
     used = (tags.where(F.col("timestamp").isNotNull())
-            .select(epoch_year("timestamp").alias("tag_year"), "userId", normalize_tag("tag").alias("tag"))
+            .select(epoch_year("timestamp").alias("year"), "userId", normalize_tag("tag").alias("tag"))
             .where(F.col("tag").isNotNull()))
-    per_tag = used.groupBy("tag_year", "tag").agg(
+    per_tag = used.groupBy("year", "tag").agg(
         F.count(F.lit(1)).alias("tag_count"), F.count_distinct("userId").alias("user_count"))
-    per_year = per_tag.groupBy("tag_year").agg(F.sum("tag_count").alias("n"))
-    return per_tag.join(per_year, "tag_year").select(
-        "tag_year", "tag", "tag_count", "user_count", (F.col("tag_count") / F.col("n")).alias("year_share"))
+    per_year = per_tag.groupBy("year").agg(F.sum("tag_count").alias("n"))
+    return per_tag.join(per_year, "year").select(
+        "year", "tag", "tag_count", "user_count", (F.col("tag_count") / F.col("n")).alias("tag_share"))
 
 
 def top_tags_per_movie(tags: DataFrame, k: int = 3) -> DataFrame:

@@ -19,7 +19,14 @@ GENRE_PIECES = ["Drama", "drama", "Comedy", "", "(no genres listed)", " Sci-Fi",
 
 def _word_char(ch: str) -> bool:
     cat = unicodedata.category(ch)
-    return cat.startswith("L") or cat.startswith("M") or cat == "Nd" or ch == "_"
+    return cat.startswith("L") or cat == "Nd" or ch == "_"
+
+
+def _touched(before: str) -> bool:
+    """Whether ``before`` ends in a word character, with or without accents of its own."""
+    while before and unicodedata.category(before[-1]) == "Mn":
+        before = before[:-1]
+    return bool(before) and _word_char(before[-1])
 
 
 def _contains_word(text: str, word: str) -> bool:
@@ -27,8 +34,8 @@ def _contains_word(text: str, word: str) -> bool:
     start = low.find(w)
     while start >= 0:
         end = start + len(w)
-        before_ok = start == 0 or not _word_char(text[start - 1])
-        after_ok = end == len(text) or not _word_char(text[end])
+        before_ok = not _touched(text[:start])
+        after_ok = end == len(text) or not (_word_char(text[end]) or unicodedata.category(text[end]) == "Mn")
         if before_ok and after_ok:
             return True
         start = low.find(w, start + 1)

@@ -69,6 +69,7 @@ WORD_CASES = [
     ("comedy_club", False), ("comedyish", False), ("écomedy", False),
     ("écomedy", False), ("ｃｏｍｅｄｙ", False), ("", False), (None, False),
     ("comedy1", False), ("١comedy", False), ("日本comedy", False), ("a.comedy", True),
+    ("a \u0301comedy", True), ("\u0301comedy", True), ("e\u0301\u0302comedy", False), ("comedy\u0301", False), ("\u0915\u093ecomedy", True),
 ]
 
 

@@ -71,9 +71,9 @@ def test_tags_are_normalized_once(spark, odd_dir):
 def test_tag_trends_match_a_plain_count(spark, odd_dir):
     stored = pd.read_parquet(f"{odd_dir}/tags.parquet")
     stored = stored.assign(tag=stored.tag.map(_norm)).dropna(subset=["tag", "timestamp"])
-    stored["tag_year"] = pd.to_datetime(stored.timestamp, unit="s").dt.year
-    plain = stored.groupby(["tag_year", "tag"]).agg(n=("tag", "size"), users=("userId", "nunique"))
+    stored["year"] = pd.to_datetime(stored.timestamp, unit="s").dt.year
+    plain = stored.groupby(["year", "tag"]).agg(n=("tag", "size"), users=("userId", "nunique"))
     got = tags.tag_trends_by_year(Catalog(spark, odd_dir).tags).collect()
-    assert {(r.tag_year, r.tag): (r.tag_count, r.user_count) for r in got} == {
+    assert {(r.year, r.tag): (r.tag_count, r.user_count) for r in got} == {
         k: (n, users) for k, n, users in zip(plain.index, plain.n, plain.users)}
-    assert sum(r.year_share for r in got) == pytest.approx(len({r.tag_year for r in got}))
+    assert sum(r.tag_share for r in got) == pytest.approx(len({r.year for r in got}))
