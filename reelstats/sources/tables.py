@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstats.sources.csv_records import csv_records
+
 # Declared schema of each table, in file column order.
 SCHEMAS: dict[str, T.StructType] = {
     "movies": T.StructType([
@@ -125,6 +127,22 @@ def restore_empty_strings(df: DataFrame) -> DataFrame:
         for f in df.schema.fields])
 
 
+def parse_records(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """CSV ``records`` as typed columns.
+
+    The empty-field marker is made unmistakable first: a marker character of the
+    data gets a second one behind it, which is taken away again afterwards.
+    """
+    inner = EMPTY_MARK + "\ue001"
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "emptyValue": EMPTY_MARK,
+               "nullValue": LONE_NULL if len(schema) == 1 else "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parsed = records.select(F.from_csv(F.replace("record", F.lit(EMPTY_MARK), F.lit(inner)), ddl, options).alias("r")).select("r.*")
+    return restore_empty_strings(parsed).select([
+        F.replace(F.col(f.name), F.lit(inner), F.lit(EMPTY_MARK)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str,
                    escape: str = '"', schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV export with one header line, binding columns by position.
@@ -134,10 +152,13 @@ def read_csv_table(spark: SparkSession, path: str, name: str,
     unquoted empty field is NULL.  ``escape='"'`` reads RFC 4180 quoting
     (inner quotes doubled); pass ``escape='\\\\'`` for backslash-escaped files.
 
-    A file with text fields is read by one task, because quoted line breaks
-    hide where its records begin; purely numeric files are split.
+    Large files are read by several tasks, also where quoted fields hold line
+    breaks (see :mod:`reelstats.sources.csv_records`).  Only backslash-escaped
+    files with text fields are read by one task each.
     """
     schema = schema or SCHEMAS[name]
+    if spans_lines(schema) and escape == '"':
+        return parse_records(csv_records(spark, path), schema)
     raw = (spark.read.schema(schema)
            .option("header", True)
            .option("mode", "PERMISSIVE")
