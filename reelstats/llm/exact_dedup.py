@@ -2,8 +2,8 @@
 
 Texts can only be equal if they agree in length and in their first
 characters.  One pass groups rows by length and, within it, by a hash of the
-prefix; only rows in groups of two or more have their whole text hashed.  All
-steps are built-in functions, and texts are never shuffled.
+prefix; only rows in groups of two or more are grouped by the hash of their
+whole text.  All steps are built-in functions, and texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +18,31 @@ PREFIX_CHARS = 256
 MAX_BROADCAST_GROUPS = 1_000_000
 
 
+def hashed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", hash_all: bool = False,
+                 max_broadcast_groups: int = MAX_BROADCAST_GROUPS) -> DataFrame:
+    """``doc_id``, ``survives`` and ``text_hash`` of every text.
+
+    A text survives if another one has the same length and prefix hash.  Up to
+    ``max_broadcast_groups`` such groups go to the tasks that read the texts, which
+    then hash only the survivors, or all texts if ``hash_all`` asks for it.  Beyond
+    that all texts are hashed while they are read, and the groups are joined to
+    the hashes by key, which moves no text.
+    """
+    texts = (docs.select(F.col(id_column).alias("doc_id"), ascii_lower(F.col(text_column)).alias("body"))
+             .withColumn("n_bytes", F.octet_length("body"))
+             .withColumn("stem", F.xxhash64("n_bytes", F.substring("body", 1, PREFIX_CHARS))))
+    groups = saved(texts.groupBy("n_bytes", "stem").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                   .select("stem", F.lit(True).alias("survives")).distinct(), "length-prefix-groups")
+    digest = F.unhex(F.sha2("body", 256))
+    if groups.count() <= max_broadcast_groups:
+        found = texts.join(F.broadcast(groups), "stem", "left").withColumn("survives", F.coalesce("survives", F.lit(False)))
+        return saved(found.select("doc_id", "survives", (digest if hash_all else F.when(F.col("survives"), digest)).alias("text_hash")),
+                     "text-hashes")
+    hashed = saved(texts.select("doc_id", "stem", digest.alias("text_hash")), "text-hashes")
+    return saved(lookup_join(hashed, groups, "stem", "left", max_broadcast_groups)
+                 .select("doc_id", F.coalesce("survives", F.lit(False)).alias("survives"), "text_hash"), "text-hashes")
+
+
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      hash_all: bool = False,
                      max_broadcast_groups: int = MAX_BROADCAST_GROUPS) -> DataFrame:
@@ -26,29 +51,14 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     Texts are equal when identical after lower-casing A to Z; null counts as
     empty.  Returns one row per input row: ``doc_id``, ``keep_id`` (the largest
     id of its group), ``group_size``, ``kept`` and ``text_hash``, the SHA-256 of
-    the lower-cased text.  The hash is null where length and prefix already
+    the lower-cased text.  The hash may be null where length and prefix already
     prove a text unique, unless ``hash_all`` asks for it.  A null id stays only
     if its whole group has null ids; rows that repeat the kept id all stay.
-
-    Surviving (length, prefix) groups are broadcast up to
-    ``max_broadcast_groups``.  Beyond that every text is hashed during the scan,
-    which costs less than moving texts to the groups; results are the same.
+    Only texts that survive the comparison of lengths and prefixes are grouped
+    (see :func:`hashed_texts`).
     """
-    texts = (docs.select(F.col(id_column).alias("doc_id"), ascii_lower(F.col(text_column)).alias("body"))
-             .withColumn("n_bytes", F.octet_length("body"))
-             .withColumn("head", F.xxhash64(F.substring("body", 1, PREFIX_CHARS))))
-    groups = (texts.groupBy("n_bytes", "head").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-              .select("n_bytes", "head", F.lit(True).alias("survives")))
-    groups = saved(groups, "length-prefix-groups")
-    if groups.count() <= max_broadcast_groups:
-        texts = texts.join(F.broadcast(groups), ["n_bytes", "head"], "left")
-    else:
-        texts = texts.withColumn("survives", F.lit(True))
-    if hash_all:
-        texts = texts.withColumn("survives", F.lit(True))
-    hashed = saved(texts.select(
-        "doc_id", F.when(F.col("survives"), F.unhex(F.sha2("body", 256))).alias("text_hash")), "text-hashes")
-    copies = saved(hashed.where("text_hash is not null").groupBy("text_hash")
+    hashed = hashed_texts(docs, id_column, text_column, hash_all, max_broadcast_groups)
+    copies = saved(hashed.where("survives").groupBy("text_hash")
                    .agg(F.count(F.lit(1)).alias("group_size"), F.max("doc_id").alias("keep_id"))
                    .where("group_size > 1"), "copy-groups")
     joined = lookup_join(hashed, copies, "text_hash", "left")
