@@ -27,6 +27,9 @@ from reelstats.llm.lattice import SPACE, Lattice
 from reelstats.llm.lm_scoring import PIECES
 
 N_BEST = 4
+#: Added to merge ranks before they are read as frequency ranks; piece counts then
+#: come closest to those of the vocabulary's own merges.
+RANK_OFFSET = 10
 #: Words whose best segmentation a task keeps for its next blocks.
 MAX_SOLVED_WORDS = 500_000
 
@@ -35,7 +38,9 @@ def best_segmentations(own: Lattice, word: str, n: int) -> list[tuple[float, lis
     """The ``n`` best (score, piece ids) of one word, best first.
 
     Viterbi scores run forward; the search then runs from the end to the start
-    and always follows the hypothesis with the best total.
+    and always follows the hypothesis with the best total.  A hypothesis is a
+    piece and a link to the one behind it.  No position is left more than ``n``
+    times, because the ``n`` best ways to the end suffice there.
     """
     edges: list[list[tuple[int, float, list[int]]]] = [[] for _ in range(len(word) + 1)]
     forward = [0.0] + [-np.inf] * len(word)
@@ -48,16 +53,21 @@ def best_segmentations(own: Lattice, word: str, n: int) -> list[tuple[float, lis
                 edges[end].append((start, *own.spelled(word[start])))
         forward[end] = max(forward[start] + score for start, score, _ in edges[end])
     found: list = []
-    agenda = [(-forward[-1], 0, len(word), 0.0, ())]
-    serial = 0
+    agenda: list = [(-forward[-1], 0, len(word), 0.0, None)]
+    serial, left = 0, [0] * (len(word) + 1)
     while agenda and len(found) < n:
-        total, _, at, behind, ids = heapq.heappop(agenda)
+        total, _, at, behind, link = heapq.heappop(agenda)
+        left[at] += 1
         if at == 0:
-            found.append((-total, list(ids)))
-            continue
-        for start, score, piece in edges[at]:
-            serial += 1
-            heapq.heappush(agenda, (-(forward[start] + score + behind), serial, start, score + behind, (*piece, *ids)))
+            ids: list[int] = []
+            while link:
+                piece, link = link
+                ids += piece
+            found.append((-total, ids))
+        elif left[at] <= n:
+            for start, score, piece in edges[at]:
+                serial -= 1  # of equal hypotheses the latest goes on, so one is finished before others begin
+                heapq.heappush(agenda, (-(forward[start] + score + behind), serial, start, score + behind, (piece, link)))
     return found
 
 
@@ -138,9 +148,24 @@ def cut_text(texts: pa.Array) -> words.Words:
     return words.cut(data, edges, np.ones(len(edges) - 1, dtype=bool), at)
 
 
+def log_probabilities(scores: np.ndarray) -> np.ndarray:
+    """Scores of a piece vocabulary as log probabilities.
+
+    A unigram vocabulary stores them.  A merge vocabulary stores the rank of each
+    merge as a negative whole number; frequent pieces were merged first, so
+    probabilities fall with the rank as word frequencies do (Zipf's law).
+    """
+    if (scores != np.round(scores)).any():
+        return scores
+    weights = 1 / (RANK_OFFSET - scores)
+    return np.log(weights / weights.sum())
+
+
 @lru_cache(maxsize=2)
-def _lattice(path: str) -> Lattice:
-    own = Lattice.from_model(path)
+def scored_lattice(path: str) -> Lattice:
+    """Lattices over the pieces of a model file, scored with log probabilities."""
+    model = lattice.load(path)
+    own = Lattice.from_model(path, log_probabilities(np.array([model.get_score(i) for i in range(model.get_piece_size())])))
     if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in own.by_text):
         raise ValueError(f"{path} has pieces that cross a blank or a line end")
     return own
@@ -163,7 +188,7 @@ def segment_texts(docs: DataFrame, model: str, n: int = N_BEST, id_column: str =
     empty text has no pieces and the one score 0.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _lattice(model)
+        own = scored_lattice(model)
         searched: dict[bytes, list[tuple[float, bytes]]] = {}
         solved: dict[bytes, tuple[float, float, bytes, bool]] = {}
         for block in words.blocks(batches):
