@@ -21,6 +21,9 @@ entry per distinct row, which a RocksDB state store
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +35,9 @@ from reelstats.sources.tables import EMPTY_MARK, SCHEMAS, conform, restore_empty
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 
+#: After this many batches their results are folded into one, so readers open few parts.
+FOLD_EVERY = 100
+
 
 def read_feed(spark: SparkSession, path: str, name: str,
               max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
@@ -90,15 +96,18 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 # -- upserts into the current-ratings table -------------------------------------------
 
-def upsert_current_ratings(feed: DataFrame, table: CurrentRatingsTable, checkpoint: str,
-                           trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
+def upsert_current_ratings(feed: DataFrame, table: CurrentRatingsTable, checkpoint: str, trigger: dict | None = None,
+                           wait: bool = True, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Upsert every micro-batch into ``table`` with the latest-wins rule.
 
     A batch is merged under a label made from its id, so a batch replayed
-    after a restart replaces its own part instead of adding to it.
+    after a restart replaces its own part instead of adding to it.  After every
+    ``fold_every`` batches the table is compacted, so reads open few parts.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, f"b{batch_id:012d}")
+        if (batch_id + 1) % fold_every == 0:
+            table.compact(f"b{batch_id:012d}-snapshot")
 
     writer = (feed.select(*RATING_COLUMNS).writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
@@ -107,12 +116,53 @@ def upsert_current_ratings(feed: DataFrame, table: CurrentRatingsTable, checkpoi
 
 # -- running aggregates kept as per-batch partial results --------------------------------
 
-def _write_partial(frame: DataFrame, root: str, batch_id: int) -> None:
+def _folded_up_to(spark: SparkSession, root: str, before: int | None = None) -> int:
+    """The last batch whose results are folded (below ``before``, if given), or -1."""
+    try:
+        log = spark.read.schema("batch long").json(f"{root}/_folds")
+    except AnalysisException:
+        return -1
+    return log.where(F.lit(before is None) | (F.col("batch") < F.lit(before))).agg(
+        F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+
+
+def read_partials(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest folded results and those of all later batches."""
+    last = _folded_up_to(spark, root, before)
+    parts = spark.read.schema(f"{schema}, batch string").parquet(root).where(F.col("batch") > f"{last:012d}" if last >= 0 else F.lit(True))
+    if last < 0:
+        return parts.drop("batch")
+    return parts.drop("batch").unionByName(spark.read.schema(schema).parquet(f"{root}/.folded/{last:012d}"))
+
+
+def _write_partial(frame: DataFrame, root: str, batch_id: int, schema: str, add_up: Callable[[DataFrame], DataFrame],
+                   fold_every: int) -> None:
+    """Write one batch's results and fold all so far after every ``fold_every`` batches.
+
+    A batch that is replayed replaces its own results.  Folded results count only
+    once the log names them, and older parts stay where they are.
+    """
     frame.write.mode("overwrite").parquet(f"{root}/batch={batch_id:012d}")
+    if (batch_id + 1) % fold_every == 0:
+        spark = frame.sparkSession
+        add_up(read_partials(spark, root, schema, batch_id)).write.mode("overwrite").parquet(f"{root}/.folded/{batch_id:012d}")
+        spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("append").json(f"{root}/_folds")
+
 
+DAILY_COUNTS = "day date, movieId long, rating_count long"
+GENRE_TOTALS = "genre string, rating_count long, rating_sum double"
 
-def count_daily_movie_ratings(feed: DataFrame, results: str, checkpoint: str,
-                              trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
+
+def _sum_days(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("day", "movieId").agg(F.sum("rating_count").alias("rating_count"))
+
+
+def _sum_genres(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("genre").agg(F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("rating_sum"))
+
+
+def count_daily_movie_ratings(feed: DataFrame, results: str, checkpoint: str, trigger: dict | None = None,
+                              wait: bool = True, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Keep rating counts per (UTC day of event time, movie) in the results folder.
 
     Each micro-batch adds its own counts as one partial result; a row counts
@@ -121,7 +171,7 @@ def count_daily_movie_ratings(feed: DataFrame, results: str, checkpoint: str,
     def add(batch: DataFrame, batch_id: int) -> None:
         counts = (batch.groupBy(epoch_day("timestamp").alias("day"), "movieId")
                   .agg(F.count(F.lit(1)).alias("rating_count")))
-        _write_partial(counts, results, batch_id)
+        _write_partial(counts, results, batch_id, DAILY_COUNTS, _sum_days, fold_every)
 
     writer = (feed.select("movieId", "timestamp").writeStream.foreachBatch(add)
               .option("checkpointLocation", checkpoint))
@@ -130,12 +180,11 @@ def count_daily_movie_ratings(feed: DataFrame, results: str, checkpoint: str,
 
 def read_daily_movie_counts(spark: SparkSession, results: str) -> DataFrame:
     """(day, movieId, rating_count) summed over all partial results."""
-    parts = spark.read.schema("day date, movieId long, rating_count long, batch string").parquet(results)
-    return parts.groupBy("day", "movieId").agg(F.sum("rating_count").alias("rating_count"))
+    return _sum_days(read_partials(spark, results, DAILY_COUNTS))
 
 
-def track_genre_ratings(feed: DataFrame, movies: DataFrame, results: str, checkpoint: str,
-                        trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
+def track_genre_ratings(feed: DataFrame, movies: DataFrame, results: str, checkpoint: str, trigger: dict | None = None,
+                        wait: bool = True, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Keep rating sums and counts per genre (as in genres_by_rating) in the results folder.
 
     Each micro-batch is reduced per movie before it meets the static catalog.
@@ -147,7 +196,7 @@ def track_genre_ratings(feed: DataFrame, movies: DataFrame, results: str, checkp
                      .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
         per_genre = (per_movie.join(genres, "movieId").groupBy("genre")
                      .agg(F.sum("n").alias("rating_count"), F.sum("s").alias("rating_sum")))
-        _write_partial(per_genre, results, batch_id)
+        _write_partial(per_genre, results, batch_id, GENRE_TOTALS, _sum_genres, fold_every)
 
     writer = (feed.select("movieId", "rating").writeStream.foreachBatch(add)
               .option("checkpointLocation", checkpoint))
@@ -156,13 +205,10 @@ def track_genre_ratings(feed: DataFrame, movies: DataFrame, results: str, checkp
 
 def read_genre_ratings(spark: SparkSession, results: str) -> DataFrame:
     """(genre, rating_count, avg_rating) over all partial results."""
-    parts = spark.read.schema(
-        "genre string, rating_count long, rating_sum double, batch string").parquet(results)
-    return (parts.groupBy("genre")
-            .agg(F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("s"))
+    return (_sum_genres(read_partials(spark, results, GENRE_TOTALS))
             .filter(F.col("rating_count") > 0)
             .select("genre", "rating_count",
-                    (F.col("s") / F.col("rating_count").cast("double")).alias("avg_rating")))
+                    (F.col("rating_sum") / F.col("rating_count").cast("double")).alias("avg_rating")))
 
 
 def track_tagged_movies(feed: DataFrame, word: str, table: str, checkpoint: str,

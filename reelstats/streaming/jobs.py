@@ -1,9 +1,9 @@
 """Streaming jobs over a data folder, run to completion, returning their result tables.
 
-Each call works in a new folder under the session's shared root
-(``spark.checkpoint.dir``): the checkpoint, the sink table and any partial
-results live there, so the job can be stopped and started again on the same
-folder without losing or repeating rows.
+Each job keeps its checkpoint, its sink table and any partial results in one
+work folder.  Called again with the same ``work``, it goes on where it stopped,
+without losing or repeating rows.  Without ``work`` a call begins anew in a
+folder of its own under the session's shared root (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -16,38 +16,38 @@ from reelstats.sources.workspace import run_folder
 from reelstats.streaming import feeds
 
 
-def run_stream_ratings_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = run_folder(spark, "stream_ratings_to_table")
+def run_stream_ratings_to_table(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    work = work or run_folder(spark, "stream_ratings_to_table")
     feed = feeds.read_feed(spark, feed_path(data_dir, "ratings"), "ratings")
     feeds.ingest_distinct_ratings(feed, f"{work}/ratings", f"{work}/checkpoint")
     return feeds.read_ingested(spark, f"{work}/ratings")
 
 
-def run_stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = run_folder(spark, "stream_latest_ratings")
+def run_stream_latest_ratings(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    work = work or run_folder(spark, "stream_latest_ratings")
     table = CurrentRatingsTable(spark, f"{work}/current_ratings")
     feed = feeds.read_feed(spark, feed_path(data_dir, "ratings"), "ratings")
     feeds.upsert_current_ratings(feed, table, f"{work}/checkpoint")
     return table.read()
 
 
-def run_stream_movie_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = run_folder(spark, "stream_movie_counts_daily")
+def run_stream_movie_counts_daily(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    work = work or run_folder(spark, "stream_movie_counts_daily")
     feed = feeds.read_feed(spark, feed_path(data_dir, "ratings"), "ratings")
     feeds.count_daily_movie_ratings(feed, f"{work}/results", f"{work}/checkpoint")
     return feeds.read_daily_movie_counts(spark, f"{work}/results")
 
 
-def run_stream_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = run_folder(spark, "stream_genre_ratings")
+def run_stream_genre_ratings(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    work = work or run_folder(spark, "stream_genre_ratings")
     feed = feeds.read_feed(spark, feed_path(data_dir, "ratings"), "ratings")
     feeds.track_genre_ratings(feed, Catalog(spark, data_dir).movies, f"{work}/results",
                               f"{work}/checkpoint")
     return feeds.read_genre_ratings(spark, f"{work}/results")
 
 
-def run_stream_tagged_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = run_folder(spark, "stream_tagged_count")
+def run_stream_tagged_count(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    work = work or run_folder(spark, "stream_tagged_count")
     feed = feeds.read_feed(spark, feed_path(data_dir, "tags"), "tags")
     feeds.track_tagged_movies(feed, "comedy", f"{work}/movies", f"{work}/checkpoint")
     return feeds.read_tagged_count(spark, f"{work}/movies")

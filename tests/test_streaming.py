@@ -155,3 +155,45 @@ def test_continuous_trigger_keeps_running_until_stopped(spark, odd_dir, odd_rati
         query.stop()
     daily = feeds.read_daily_movie_counts(spark, os.path.join(scratch, "daily"))
     assert daily.agg(F.sum("rating_count")).first()[0] == odd_ratings.count()
+
+
+@pytest.mark.parametrize("name,results,sql", [
+    ("stream_latest_ratings", "current_ratings", jobs.STREAM_LATEST_RATINGS_SQL),
+    ("stream_movie_counts_daily", "results", jobs.STREAM_MOVIE_COUNTS_DAILY_SQL),
+    ("stream_genre_ratings", "results", jobs.STREAM_GENRE_RATINGS_SQL),
+    ("stream_ratings_to_table", "ratings", jobs.STREAM_RATINGS_TO_TABLE_SQL),
+])
+def test_jobs_go_on_in_their_work_folder(spark, odd_dir, odd_ratings, scratch, name, results, sql):
+    """The second call sees one more file and leaves what the first call wrote as it is."""
+    data, work = os.path.join(scratch, "data"), os.path.join(scratch, "work")
+    paths = _split_feed(odd_ratings, os.path.join(scratch, "src"), 2)
+    os.makedirs(data)
+    os.symlink(os.path.join(odd_dir, "movies.parquet"), os.path.join(data, "movies.parquet"))
+    job, written = getattr(jobs, f"run_{name}"), []
+    for upto in (1, 2, 2):
+        _stage(paths, os.path.join(data, "ratings.parquet"), upto)
+        found = job(spark, data, work)
+        written.append({os.path.join(at, f): os.stat(os.path.join(at, f)).st_mtime_ns
+                        for at, _, files in os.walk(os.path.join(work, results)) for f in files if f.endswith(".parquet")})
+    assert written[0] and written[0].items() < written[1].items() and written[1] == written[2]
+    assert_same_rows(found, duckdb_result(odd_dir, sql))
+
+
+def test_readers_open_folded_results(spark, odd_dir, odd_ratings, scratch):
+    """Seven batches, folded after every third: readers need the second fold and one more part."""
+    paths = _split_feed(odd_ratings, os.path.join(scratch, "src"), 7)
+    _stage(paths, os.path.join(scratch, "feed"), 7)
+    feed = feeds.read_feed(spark, os.path.join(scratch, "feed"), "ratings", max_files_per_trigger=1)
+    results, table = os.path.join(scratch, "daily"), CurrentRatingsTable(spark, os.path.join(scratch, "current"))
+    feeds.count_daily_movie_ratings(feed, results, os.path.join(scratch, "c1"), fold_every=3)
+    feeds.upsert_current_ratings(feed, table, os.path.join(scratch, "c2"), fold_every=3)
+    assert len(table.active_labels()) == 2
+    parts = feeds.read_partials(spark, results, feeds.DAILY_COUNTS)
+    assert parts.select(F.input_file_name().alias("f")).distinct().where("f like '%batch=%'").select(
+        F.regexp_extract("f", "batch=(\\d+)", 1)).distinct().count() == 1
+    assert_same_rows(feeds.read_daily_movie_counts(spark, results), duckdb_result(odd_dir, jobs.STREAM_MOVIE_COUNTS_DAILY_SQL))
+    assert_same_rows(table.read(), duckdb_result(odd_dir, jobs.STREAM_LATEST_RATINGS_SQL))
+    # A batch that is replayed after it was folded changes nothing.
+    again = spark.read.schema(feeds.DAILY_COUNTS).parquet(f"{results}/batch=000000000005").collect()
+    feeds._write_partial(spark.createDataFrame(again, feeds.DAILY_COUNTS), results, 5, feeds.DAILY_COUNTS, feeds._sum_days, 3)
+    assert_same_rows(feeds.read_daily_movie_counts(spark, results), duckdb_result(odd_dir, jobs.STREAM_MOVIE_COUNTS_DAILY_SQL))
