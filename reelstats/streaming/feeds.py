@@ -126,10 +126,17 @@ def _folded_up_to(spark: SparkSession, root: str, before: int | None = None) ->
         F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
 
 
-def read_partials(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest folded results and those of all later batches."""
-    last = _folded_up_to(spark, root, before)
-    parts = spark.read.schema(f"{schema}, batch string").parquet(root).where(F.col("batch") > f"{last:012d}" if last >= 0 else F.lit(True))
+def read_partials(spark: SparkSession, root: str, schema: str, up_to: int | None = None) -> DataFrame:
+    """The newest folded results and those of all later batches, or of those up to one batch.
+
+    Results folded with the last batch asked for are made again from older ones.
+    """
+    last = _folded_up_to(spark, root, up_to)
+    parts = spark.read.schema(f"{schema}, batch string").parquet(root)
+    if last >= 0:
+        parts = parts.where(F.col("batch") > f"{last:012d}")
+    if up_to is not None:
+        parts = parts.where(F.col("batch") <= f"{up_to:012d}")
     if last < 0:
         return parts.drop("batch")
     return parts.drop("batch").unionByName(spark.read.schema(schema).parquet(f"{root}/.folded/{last:012d}"))
