@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.common import saved
+from reelstats.operators.skew import frequent_keys, salted_join
+
+
+def _join_roots(edges: DataFrame, root: DataFrame) -> DataFrame:
+    """``edges`` with the smallest neighbour ``m`` of ``a``; the links of a node with very many are spread."""
+    return salted_join(edges, root, "a", hot_keys=frequent_keys(edges, "a"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,10 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         root = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        edges = saved(both.where("b > a").join(root, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = saved(_join_roots(both.where("b > a"), root).select(F.col("b").alias("a"), F.col("m").alias("b"))
                       .unionByName(root.where("a > m").select("a", F.col("m").alias("b"))).distinct(), "links")
         root = edges.groupBy("a").agg(F.min("b").alias("m"))
-        edges = saved(edges.join(root, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = saved(_join_roots(edges, root).where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                       .unionByName(root.select("a", F.col("m").alias("b"))).distinct(), "links")
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:

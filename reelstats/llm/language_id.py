@@ -165,6 +165,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
     return map_batches(texts, run, "doc_id long, lang_pred string, score double, written boolean")
 
 
+def keep_languages(docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None) -> DataFrame:
+    """``docs`` without the texts that are in no language, and with missing ``lang`` values predicted.
+
+    A null text and a text without a letter are in no language.  With ``wanted``,
+    only documents of these languages stay.  Each row is judged by itself, so
+    repeated and null ids make no difference.  A ``lang`` that a model without any
+    labelled text cannot tell stays null.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in words.blocks(batches):
+            block = block.filter(pa.array(has_letter(block.column("text"))))
+            lang = np.array(block.column("lang").to_pylist(), dtype=object)
+            missing = np.array([name is None for name in lang], dtype=bool)
+            names, _ = model.predict(block.column("text").filter(pa.array(missing)))
+            lang[missing] = [None if name == UNDETERMINED else name for name in names]
+            at = block.schema.get_field_index("lang")
+            block = block.set_column(at, block.schema.field(at), pa.array(lang, block.schema.field(at).type))
+            yield block if wanted is None else block.filter(pa.array([name in wanted for name in lang], pa.bool_()))
+
+    return map_batches(docs, run, docs.schema)
+
+
 def run_identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the folds other than the held-out one."""
     docs = read(spark, folder, "documents")

@@ -38,6 +38,8 @@ SLOTS = BANDS * BAND_SLOTS
 NEAR_PERCENT = 60
 #: Members around a centre that one task compares at once.
 BLOCK_MEMBERS = 1000
+#: Members that meet one copy of their centre's text; a larger star is split.
+STAR_MEMBERS = 200
 #: BORROW[i] ranks the slots from which an empty slot i may borrow.
 BORROW = np.random.default_rng(5).permuted(np.tile(np.arange(SLOTS, dtype=np.uint16), (SLOTS, 1)), axis=1)
 
@@ -174,12 +176,12 @@ def _links_around(star: DataFrame, components: DataFrame) -> DataFrame:
     near = (star.where("edits is not null").join(components.withColumnRenamed("id", "b"), "b", "left")
             .withColumn("component", F.coalesce("component", "b")))
     own = components.select(F.col("id").alias("a"), F.col("component").alias("own"))
-    near = near.join(own, "a", "left").withColumn("outsider", F.col("component") != F.coalesce("own", "a"))
+    near = lookup_join(near, own, "a", "left").withColumn("outsider", F.col("component") != F.coalesce("own", "a"))
     blocks = lambda n: F.ceil(n / BLOCK_MEMBERS).cast("int")
-    sizes = (near.groupBy("a").agg(blocks(F.count(F.lit(1))).alias("blocks"),
-                                   blocks(F.count_if("outsider")).alias("outsider_blocks"), F.count(F.lit(1)).alias("n"))
-             .where("outsider_blocks > 0 and n > 1").drop("n"))
-    near = saved(near.join(sizes, "a").drop("own", "linked"), "near-centres")
+    sizes = saved(near.groupBy("a").agg(blocks(F.count(F.lit(1))).alias("blocks"),
+                                        blocks(F.count_if("outsider")).alias("outsider_blocks"), F.count(F.lit(1)).alias("n"))
+                  .where("outsider_blocks > 0 and n > 1").drop("n"), "star-sizes")
+    near = saved(lookup_join(near, sizes, "a").drop("own", "linked"), "near-centres")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     mine = lambda n: F.pmod(F.xxhash64("b"), F.col(n)).cast("int")
     members = near.withColumn("outsider", F.lit(False)).withColumn("i", every("outsider_blocks")).withColumn("j", mine("blocks"))
@@ -187,6 +189,23 @@ def _links_around(star: DataFrame, components: DataFrame) -> DataFrame:
     return saved(members.unionByName(outsiders).groupBy("a", "i", "j").applyInPandas(_meet, "a long, b long"), "links-around")
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` with the texts of centre ``a`` and member ``b``.
+
+    A centre of very many members is joined in parts, each with its own copy of
+    the centre's text, so that no task gets them all.
+    """
+    large = saved(pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / STAR_MEMBERS).cast("int").alias("parts"))
+                  .where("parts > 1"), "large-stars")
+    parts = F.coalesce("parts", F.lit(1))
+    members = (lookup_join(pairs, large, "a", "left").withColumn("part", F.pmod(F.xxhash64("b"), parts).cast("int"))
+               .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
+    centres = (texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+               .join(pairs.select("a").distinct(), "a", "left_semi").join(large, "a", "left")
+               .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts"))
+    return members.join(centres, ["a", "part"]).select("a", "b", "text_a", "text_b")
+
+
 def _linked_sets(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Components of the shingle sets in ``members`` (bucket, id, size)."""
     # The centre of a bucket is the member that meets most others in all its buckets.
@@ -194,9 +213,7 @@ def _linked_sets(members: DataFrame, texts: DataFrame) -> DataFrame:
     centres = members.join(weight, "id").groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
     pairs = saved(members.join(centres, "bucket").where("id <> centre")
                   .select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "candidate-pairs")
-    sides = [texts.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
-    both = pairs.join(sides[1], "b").join(sides[0], "a").select("a", "b", "text_a", "text_b")
-    star = saved(map_batches(both, _compare, "a long, b long, n_a long, n_b long, lost long, linked boolean, "
+    star = saved(map_batches(_with_texts(pairs, texts), _compare, "a long, b long, n_a long, n_b long, lost long, linked boolean, "
                              "edits array<long>"), "compared-pairs")
     links = star.where("linked").select("a", "b")
     components = connected_components(links)
