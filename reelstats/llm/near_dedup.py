@@ -33,9 +33,10 @@ MIN_SIMILARITY_PERCENT = 75
 #: At similarity 0.75 a pair misses all buckets with probability 8e-6.
 BANDS, BAND_SLOTS = 60, 6
 SLOTS = BANDS * BAND_SLOTS
-#: Pairs at least this similar to a centre are looked at again around it.  Less
-#: similar ones meet in buckets without that centre as well.
-NEAR_PERCENT = 60
+#: Members at least this similar to a centre are looked at again around it.  Less
+#: similar ones meet in buckets without that centre: even where all three share a
+#: frequent passage, a linked pair is then missed with a probability below 3e-5.
+NEAR_PERCENT = 40
 #: Members around a centre that one task compares at once.
 BLOCK_MEMBERS = 1000
 #: Members that meet one copy of their centre's text; a larger star is split.
