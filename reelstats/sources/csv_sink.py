@@ -8,6 +8,21 @@ from pyspark.sql import types as T
 from reelstats.sources.tables import LONE_NULL, read_csv_table
 
 
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Replace ``folder`` with ``df`` as CSV, one part file with a header for each partition.
+
+    Values are written as :func:`write_single_csv` describes.
+    """
+    (df.write.mode("overwrite")
+       .option("header", True)
+       .option("quote", '"')
+       .option("escape", '"')
+       .option("nullValue", LONE_NULL if len(df.columns) == 1 else "")
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
+       .csv(folder))
+
+
 def write_single_csv(df: DataFrame, folder: str, keep_order: bool = False) -> None:
     """Replace ``folder`` with exactly one header CSV part file holding ``df``.
 
@@ -22,15 +37,7 @@ def write_single_csv(df: DataFrame, folder: str, keep_order: bool = False) -> No
     Otherwise the rows are shuffled into one partition so that everything
     upstream of the write stays parallel.
     """
-    one = df.coalesce(1) if keep_order else df.repartition(1)
-    (one.write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", LONE_NULL if len(df.columns) == 1 else "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(folder))
+    write_csv(df.coalesce(1) if keep_order else df.repartition(1), folder)
 
 
 def read_single_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
