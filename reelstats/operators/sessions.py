@@ -7,6 +7,9 @@ task.  Here the events are first cut into sessions inside fixed time chunks
 per key (a window over ``(key, chunk)``), and the resulting partial sessions,
 far fewer than events, are then joined up across chunk borders by a second
 window over the key.  Both steps are built-in window functions.
+
+The summary of sessions does this only for keys that hold a large share of the
+events.  All others are shuffled once by their key and summed up where they lie.
 """
 
 from __future__ import annotations
@@ -30,21 +33,15 @@ def _runs(df: DataFrame, part: list[str], start: str, end: str, gap: int, out: s
               .drop("_new"))
 
 
-def _local_sessions(events: DataFrame, key: str, ts: str, gap: int, chunk_seconds: int,
-                    hot_keys: list | None = None, hot_chunk_seconds: int = 60) -> DataFrame:
+def _local_sessions(events: DataFrame, key: str, ts: str, gap: int, chunk_seconds: int) -> DataFrame:
     """Events numbered by their session inside each (key, time chunk).
 
-    Keys in ``hot_keys`` get chunks of ``hot_chunk_seconds`` instead, so even
-    one very active key is spread over many window tasks.  Any chunking gives
-    the same sessions once partial sessions are joined across chunk borders.
+    Any chunking gives the same sessions once partial sessions are joined
+    across chunk borders.
     """
     if gap < 0:
         raise ValueError("gap must not be negative")
-    chunk_len = F.lit(max(int(chunk_seconds), 1))
-    if hot_keys:
-        chunk_len = F.when(F.col(key).isin(list(hot_keys)),
-                           F.lit(max(int(hot_chunk_seconds), 1))).otherwise(chunk_len)
-    rows = (events.withColumn("_chunk", F.floor(F.col(ts) / chunk_len))
+    rows = (events.withColumn("_chunk", F.floor(F.col(ts) / F.lit(max(int(chunk_seconds), 1))))
                   .withColumn("_end", F.col(ts)))
     return _runs(rows, [key, "_chunk"], ts, "_end", gap, "_local").drop("_end")
 
@@ -70,13 +67,21 @@ def sessionize(events: DataFrame, key: str, ts: str, gap: int,
     return local.join(_session_starts(partial, key, gap), [key, *_PART]).drop(*_PART)
 
 
-def session_summary(events: DataFrame, key: str, ts: str, gap: int,
-                    item: str | None = None, chunk_seconds: int = 86400,
-                    hot_chunk_seconds: int = 60) -> DataFrame:
-    """One row per session: key, session_start, session_end, event_count[, item_count].
+def _plain_summary(events: DataFrame, key: str, ts: str, gap: int, item: str | None) -> DataFrame:
+    """:func:`session_summary` with all events of a key in one task, in a single shuffle."""
+    w = Window.partitionBy(key).orderBy(ts)
+    goes_on = F.coalesce(F.col(ts) - F.lag(ts).over(w) <= F.lit(gap), F.lit(False))
+    started = (events.withColumn("_first", F.when(~goes_on, F.col(ts)))
+               .withColumn("session_start", F.max("_first").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    aggs = [F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("event_count")]
+    if item:
+        aggs.append(F.count_distinct(item).alias("item_count"))
+    return started.groupBy(key, "session_start").agg(*aggs)
+
+
+def _chunked_summary(events: DataFrame, key: str, ts: str, gap: int, item: str | None, chunk_seconds: int) -> DataFrame:
+    """:func:`session_summary` with the events of each key spread over many tasks.
 
-    Keys holding at least 1% of the events (a bounded, sampled list) are cut
-    into ``hot_chunk_seconds`` chunks instead of ``chunk_seconds``.
     Repeated events are counted once per (key, time, item) first; then events
     are reduced per (partial session, item) once and the reduction is
     checkpointed to the session's checkpoint folder; both the session
@@ -88,8 +93,7 @@ def session_summary(events: DataFrame, key: str, ts: str, gap: int,
     items = [item] if item else []
     # Exact repeats of (key, time, item) collapse map-side before any shuffle.
     weighted = events.groupBy(key, ts, *items).agg(F.count(F.lit(1)).alias("_w"))
-    hot = frequent_keys(events, key)
-    local = _local_sessions(weighted, key, ts, gap, chunk_seconds, hot, hot_chunk_seconds)
+    local = _local_sessions(weighted, key, ts, gap, chunk_seconds)
     reduced = (local.groupBy(key, *_PART, *items)
                .agg(F.min(ts).alias("_s"), F.max(ts).alias("_e"), F.sum("_w").alias("_n"))
                .checkpoint(eager=True))
@@ -100,3 +104,22 @@ def session_summary(events: DataFrame, key: str, ts: str, gap: int,
     if item:
         aggs.append(F.count_distinct(item).alias("item_count"))
     return labelled.groupBy(key, "session_start").agg(*aggs)
+
+
+def session_summary(events: DataFrame, key: str, ts: str, gap: int,
+                    item: str | None = None, chunk_seconds: int = 86400,
+                    hot_chunk_seconds: int = 60) -> DataFrame:
+    """One row per session: key, session_start, session_end, event_count[, item_count].
+
+    Events are shuffled once, by their key.  Only keys holding at least 1% of
+    the events (a bounded, sampled list) are cut into chunks, of
+    ``hot_chunk_seconds`` or ``chunk_seconds``, whichever is less.
+    """
+    if gap < 0:
+        raise ValueError("gap must not be negative")
+    hot = frequent_keys(events, key)
+    if not hot:
+        return _plain_summary(events, key, ts, gap, item)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    return _plain_summary(events.where(~is_hot), key, ts, gap, item).unionByName(
+        _chunked_summary(events.where(is_hot), key, ts, gap, item, min(chunk_seconds, hot_chunk_seconds)))

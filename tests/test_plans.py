@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from reelstats.plans import batch, catalog, ratings, relational, reports, sketches
+from reelstats.plans import batch, catalog, history, ratings, relational, reports, sketches
 from reelstats.sources.tables import Catalog
 
 
@@ -97,3 +97,14 @@ def test_copies_of_a_hot_key_spread_over_salts(spark):
     spread = (big.withColumn(SALT, F.pmod(F.xxhash64("movieId", "userId", F.monotonically_increasing_id()), F.lit(8)))
               .groupBy(SALT).count().collect())
     assert len(spread) == 8 and max(r["count"] for r in spread) < 6000 / 4
+
+
+@pytest.fixture(scope="module")
+def even_feed(spark):
+    """Made-up ratings in which no user and no movie stands out."""
+    return spark.range(200_000).selectExpr("id % 1000 AS userId", "id % 997 AS movieId", "double(id % 5 + 1) AS rating", "id AS timestamp")
+
+
+def test_sessions_shuffle_the_feed_once(even_feed):
+    initial = plan_text(ratings.rating_sessions(even_feed))
+    assert len(re.findall(r"^\(\d+\) Exchange", initial, re.M)) == 1
