@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import SECONDS_PER_DAY
-from reelstats.operators.skew import lookup_join
+from reelstats.operators.skew import frequent_keys, lookup_join
 from reelstats.plans.ratings import RATING_COLUMNS, dedup_ratings
 from reelstats.sources.tables import Catalog
 from reelstats.sources.workspace import shared_root
 
-SECONDS_PER_HOUR = 3600
-
 
 def _readable_ratings(ratings: DataFrame) -> DataFrame:
     """The feed without re-deliveries and null ratings, checkpointed because several steps read it."""
@@ -23,23 +21,27 @@ def _readable_ratings(ratings: DataFrame) -> DataFrame:
 def _with_record(rows: DataFrame, feed: DataFrame, key: str, prefix: str) -> DataFrame:
     """``rows`` with count and mean of the ratings in ``feed`` that have the same ``key`` and an earlier time.
 
-    Whole hours before a rating are added up from hourly totals, and only the
-    rest of its own hour is looked at row by row.  So the rows of a movie that
-    holds a large share of the feed are spread over many tasks.
+    Rows are shuffled once, by their key.  Only a key that holds at least 1% of
+    the feed is cut into days, so that its rows are spread over many tasks; what
+    it had before each day comes from daily totals, of which there are at most
+    a hundred times the days of the feed.
     """
-    hour = F.floor(F.col("timestamp") / SECONDS_PER_HOUR)
-    before = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (feed.where(F.col("timestamp").isNotNull()).groupBy(key, hour.alias("_hour"))
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-             .select(key, "_hour", F.sum("n").over(before).alias("_n"), F.sum("total").over(before).alias("_total")))
-    same_hour = Window.partitionBy(key, "_hour").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
+    hot = frequent_keys(feed, key)
+    day = F.when(F.col(key).isin(hot), F.floor(F.col("timestamp") / SECONDS_PER_DAY)) if hot else F.lit(None).cast("long")
+    earlier = Window.partitionBy(key, "_day").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
     timed = F.when(F.col("timestamp").isNotNull(), F.col("rating"))
-    count = F.coalesce("_n", F.lit(0)) + F.count(timed).over(same_hour)
-    total = F.coalesce("_total", F.lit(0.0)) + F.coalesce(F.sum(timed).over(same_hour), F.lit(0.0))
-    return (rows.withColumn("_hour", hour).join(hours, [key, "_hour"], "left")
-            .select(*rows.columns, count.alias(f"{prefix}_prior_count"), total.alias("_sum"))
-            .withColumn(f"{prefix}_prior_avg", F.try_divide("_sum", F.col(f"{prefix}_prior_count").cast("double")))
-            .drop("_sum"))
+    count, total = F.count(timed).over(earlier), F.coalesce(F.sum(timed).over(earlier), F.lit(0.0))
+    out = rows.withColumn("_day", day).withColumn("_count", count).withColumn("_sum", total)
+    if hot:
+        before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+        days = (feed.withColumn("_day", day).where(F.col("_day").isNotNull()).groupBy(key, "_day")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+                .select(key, "_day", F.sum("n").over(before).alias("_n"), F.sum("total").over(before).alias("_total")))
+        out = (out.join(F.broadcast(days), [key, "_day"], "left")
+               .withColumn("_count", F.col("_count") + F.coalesce("_n", F.lit(0)))
+               .withColumn("_sum", F.col("_sum") + F.coalesce("_total", F.lit(0.0))))
+    return out.select(*rows.columns, F.col("_count").alias(f"{prefix}_prior_count"),
+                      F.try_divide("_sum", F.col("_count").cast("double")).alias(f"{prefix}_prior_avg"))
 
 
 def ratings_with_history(ratings: DataFrame) -> DataFrame:

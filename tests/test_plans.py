@@ -108,3 +108,8 @@ def even_feed(spark):
 def test_sessions_shuffle_the_feed_once(even_feed):
     initial = plan_text(ratings.rating_sessions(even_feed))
     assert len(re.findall(r"^\(\d+\) Exchange", initial, re.M)) == 1
+
+
+def test_ratings_are_shuffled_once_for_each_record_before_them(even_feed):
+    initial = plan_text(history.ratings_with_history(even_feed))
+    assert len(re.findall(r"^\(\d+\) Exchange", initial, re.M)) == 2
