@@ -13,15 +13,16 @@ is there and stop, and the next start resumes from the checkpoint.  For a
 continuously running job, pass ``trigger={"processingTime": "1 minute"}``.
 
 None of the jobs uses a watermark, because late rows must still count in
-their own day or key however late they arrive.  State stays bounded where
-the key space is bounded (movies, genres); deduplicating whole rows keeps one
-entry per distinct row, which a RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) holds on disk.
+their own day or key however late they arrive.  Streaming state is kept only
+for tagged movies, which are bounded by the catalog; whole rows are compared
+with the table that holds them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from reelstats.sources.current_table import CurrentRatingsTable
 from reelstats.sources.tables import EMPTY_MARK, SCHEMAS, conform, restore_empty_strings, spans_lines
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
+INGESTED = "userId long, movieId long, rating double, timestamp long, batch string"
 
 #: After this many batches their results are folded into one, so readers open few parts.
 FOLD_EVERY = 100
@@ -81,17 +83,29 @@ def ingest_distinct_ratings(feed: DataFrame, table: str, checkpoint: str,
     """Append each distinct rating row to the Parquet table ``table`` exactly once.
 
     Re-deliveries of a row already written are dropped however far apart they
-    arrive (NULL ratings compare equal); late rows are kept.
+    arrive (NULL ratings compare equal); late rows are kept.  The table itself
+    tells what has been written, so no streaming state grows with it.  A batch
+    that is replayed replaces its own part.
     """
-    writer = (feed.select(*RATING_COLUMNS).dropDuplicates(RATING_COLUMNS)
-              .writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", table))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct()
+        if batch_id:
+            same = lambda a, b: reduce(and_, [a[c].eqNullSafe(b[c]) for c in RATING_COLUMNS])
+            earlier = (batch.sparkSession.read.schema(INGESTED).parquet(table)
+                       .where(F.col("batch") < f"{batch_id:012d}").select(*RATING_COLUMNS))
+            # Only what the batch brings again is looked up, which is little next to the table.
+            again = earlier.join(new, same(earlier, new), "left_semi").select([F.col(c).alias(c) for c in RATING_COLUMNS])
+            new = new.join(again, same(new, again), "left_anti")
+        new.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
+
+    writer = (feed.select(*RATING_COLUMNS).writeStream.foreachBatch(append)
+              .option("checkpointLocation", checkpoint))
     return _run(_start(writer, trigger), wait)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The table written by :func:`ingest_distinct_ratings` (committed files only)."""
-    return spark.read.schema(SCHEMAS["ratings"]).parquet(table)
+    """The table written by :func:`ingest_distinct_ratings`."""
+    return spark.read.schema(INGESTED).parquet(table).select(*RATING_COLUMNS)
 
 
 # -- upserts into the current-ratings table -------------------------------------------

@@ -197,3 +197,8 @@ def test_readers_open_folded_results(spark, odd_dir, odd_ratings, scratch):
     again = spark.read.schema(feeds.DAILY_COUNTS).parquet(f"{results}/batch=000000000005").collect()
     feeds._write_partial(spark.createDataFrame(again, feeds.DAILY_COUNTS), results, 5, feeds.DAILY_COUNTS, feeds._sum_days, 3)
     assert_same_rows(feeds.read_daily_movie_counts(spark, results), duckdb_result(odd_dir, jobs.STREAM_MOVIE_COUNTS_DAILY_SQL))
+
+
+def test_ingestion_keeps_no_state_for_each_row(spark, odd_dir, scratch):
+    assert jobs.run_stream_ratings_to_table(spark, odd_dir, scratch).count() > 0
+    assert os.path.isdir(os.path.join(scratch, "checkpoint")) and not os.path.exists(os.path.join(scratch, "checkpoint", "state"))
