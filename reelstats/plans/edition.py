@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +44,14 @@ def public_tables(catalog: Catalog, min_movies: int = 20) -> dict[str, DataFrame
     def renamed(rows: DataFrame, name: str) -> DataFrame:
         columns = SCHEMAS[name].fieldNames()
         moved = lookup_join(rows, ids, "userId").withColumn("userId", F.col("new_id")).select(*columns)
-        # In the order of the new ids, because the order of the old ones would tell them.
-        return moved.repartitionByRange(*columns).sortWithinPartitions(*columns)
+        # Dealt and ordered by the new ids, because the order of the old ones would tell them.
+        return moved.repartition("userId").sortWithinPartitions(*columns)
 
     written = catalog.tags.where("tag <> ''").distinct()
-    out = {"ratings": renamed(current, "ratings"), "tags": renamed(lookup_join(written, known, "movieId"), "tags")}
-    out = {name: df.checkpoint(eager=True) for name, df in out.items()}
-    used = out["ratings"].select("movieId").union(out["tags"].select("movieId")).distinct().checkpoint(eager=True)
+    rows = {"ratings": current, "tags": lookup_join(written, known, "movieId")}
+    out = {name: renamed(df, name) for name, df in rows.items()}
+    used = (reduce(DataFrame.union, [lookup_join(df.select("userId", "movieId"), ids, "userId").select("movieId").distinct()
+                                     for df in rows.values()]).distinct().checkpoint(eager=True))
     return out | {name: lookup_join(catalog.table(name), used, "movieId").select(*SCHEMAS[name].fieldNames())
                   for name in ("movies", "links", "genome_scores")} | {"genome_tags": catalog.genome_tags}
 

@@ -50,3 +50,9 @@ def test_edition_hides_users_and_keeps_all_else(spark, sf_mid, scratch):
     tags = c.tags.where("tag <> ''").distinct().join(c.movies.select("movieId").distinct(), "movieId").toPandas()
     expected = {(ids[t.userId], t.movieId, t.tag, t.timestamp) for t in tags.itertuples() if t.userId in ids}
     assert {(t.userId, t.movieId, t.tag, t.timestamp) for t in e.tags.toPandas().itertuples()} == expected
+
+
+def test_edition_is_dealt_without_reading_the_ratings_twice(spark, sf_small):
+    """Borders of ranges would cost one more pass over all rows."""
+    plan = edition.public_tables(Catalog(spark, sf_small))["ratings"]._jdf.queryExecution().toString()
+    assert "rangepartitioning" not in plan and "hashpartitioning(userId" in plan
