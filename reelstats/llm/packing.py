@@ -11,7 +11,8 @@ With many sources, groups of queues are scheduled first and then the queues of
 each group (:class:`Nest`), so that no step handles more than a few hundred.
 
 Documents are cut where a queue's share of a window ends.  All windows are
-full except the very last one.
+full except the very last one, or the last one of each kind of documents that
+are kept apart.
 """
 
 from __future__ import annotations
@@ -191,23 +192,33 @@ def _tokenize(vocabulary: str):
         for block in words.blocks(batches):
             encoded = word_bpe.encoder(vocabulary).encode(block.column("text"))
             lane, before = [], []
-            for source, ids in zip(block.column("source").to_pylist(), encoded):
+            for source, ids in zip(zip(block.column("apart").to_pylist(), block.column("source").to_pylist()), encoded):
                 k = lanes.setdefault(source, len(lanes))
                 lane.append((TaskContext.get().partitionId() << 32) + k)
                 before.append(upto.get(k, 0))
                 upto[k] = before[-1] + len(ids) + 1
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), block.column("source"), pa.array(lane, pa.int64()),
+                [block.column("doc_id"), block.column("apart"), block.column("source"), pa.array(lane, pa.int64()),
                  pa.array(before, pa.int64()), pa.array([len(i) + 1 for i in encoded], pa.int64()),
                  pa.array([np.append(i, END_ID).astype("<u4").tobytes() for i in encoded], pa.binary())],
-                ["doc_id", "source", "lane", "before", "n_tokens", "ids"])
+                ["doc_id", "apart", "source", "lane", "before", "n_tokens", "ids"])
         word_bpe.encoder(vocabulary).cache.clear()
     return run
 
 
-def _pack(mixture: Nest):
+def _one_kind(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Blocks of rows with the same ``kind``, and that kind."""
+    for block in words.blocks(batches, "ids"):
+        kinds = block.column("kind").to_numpy()
+        for kind in np.unique(kinds).tolist():
+            yield kind, block if (kinds == kind).all() else block.filter(pa.array(kinds == kind))
+
+
+def _pack(schedules: list[tuple[int, Nest]]):
+    """``schedules`` has the first window and the schedule of every kind."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in words.blocks(batches, "ids"):
+        for kind, block in _one_kind(batches):
+            first_window, mixture = schedules[kind]
             queue, begin, size = (block.column(c).to_numpy() for c in ("queue", "begin", "n_tokens"))
             first, last = np.split(mixture.windows(np.tile(queue, 2), np.concatenate([begin, begin + size - 1])), 2)
             pieces = last - first + 1
@@ -226,14 +237,15 @@ def _pack(mixture: Nest):
             ids = [raw[a:b] for a, b in zip(left.tolist(), (left + 4 * length).tolist())]
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(length),
-                 block.column("n_tokens").take(pa.array(doc)), pa.array(window), pa.array(offset),
+                 block.column("n_tokens").take(pa.array(doc)), pa.array(window + first_window), pa.array(offset),
                  pa.array(ids, pa.binary())],
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
     return run
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, targets: dict[str, float] | None = None,
-                   id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+                   apart_column: str | None = None) -> DataFrame:
     """Documents cut into pieces that fill windows of 2048 tokens.
 
     A document is its token ids and one end id; a null or empty text is the end
@@ -242,29 +254,41 @@ def pack_documents(docs: DataFrame, vocabulary: str, targets: dict[str, float] |
     sequence and ``ids`` (little-endian 32-bit ids).  ``targets`` maps sources to
     their share of every window; sources it leaves out come last, and without
     it shares follow the token totals.  A null source is a source too.  Rows
-    that repeat an id are packed each for itself.
+    that repeat an id are packed each for itself.  Documents that differ in
+    ``apart_column``, such as their language, never share a window.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
-    columns = [F.col(id_column).cast("long").alias("doc_id"), F.col(source_column).cast("string").alias("source"), text]
+    columns = [F.col(id_column).cast("long").alias("doc_id"), F.col(source_column).cast("string").alias("source"), text,
+               (F.col(apart_column) if apart_column else F.lit(None)).cast("string").alias("apart")]
     tokens = saved(map_batches(
         docs.select(columns), _tokenize(vocabulary),
-        "doc_id long, source string, lane long, before long, n_tokens long, ids binary"), "tokens")
+        "doc_id long, apart string, source string, lane long, before long, n_tokens long, ids binary"), "tokens")
     # A lane is what one partition holds of one source.
-    lanes = saved(tokens.groupBy("lane", "source").agg(F.sum("n_tokens").alias("n")), "token-lanes")
-    sources = lanes.groupBy("source").agg(F.sum("n").alias("n"))
-    sizes = sources.orderBy(F.desc("n"), "source").toArrow()
-    names, totals = sizes["source"].to_pylist(), sizes["n"].to_pylist()
-    queues = docs.sparkSession.createDataFrame(
-        pa.table({"source": pa.array(names, pa.string()), "queue": pa.array(range(len(names)), pa.int32())}))
-    numbered = lanes.join(F.broadcast(queues), lanes["source"].eqNullSafe(queues["source"])).select("lane", "n", "queue")
-    earlier = W.partitionBy("queue").orderBy("lane").rowsBetween(W.unboundedPreceding, -1)
-    starts = saved(numbered.select("lane", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lane_begin")),
+    lanes = saved(tokens.groupBy("lane", "apart", "source").agg(F.sum("n_tokens").alias("n")), "token-lanes")
+    sizes = lanes.groupBy("apart", "source").agg(F.sum("n").alias("n")).orderBy("apart", F.desc("n"), "source").toArrow()
+    kinds: dict = {}  # names and totals of the queues of every kind
+    places = []
+    for apart, source, n in zip(*(sizes[c].to_pylist() for c in ("apart", "source", "n"))):
+        names, totals = kinds.setdefault(apart, ([], []))
+        places.append((len(kinds) - 1, len(names)))  # rows come in the order of their kinds
+        names.append(source)
+        totals.append(n)
+    queues = docs.sparkSession.createDataFrame(pa.table({
+        "apart": sizes["apart"], "source": sizes["source"],
+        "kind": pa.array([k for k, _ in places], pa.int32()), "queue": pa.array([q for _, q in places], pa.int32())}))
+    same = lanes["apart"].eqNullSafe(queues["apart"]) & lanes["source"].eqNullSafe(queues["source"])
+    numbered = lanes.join(F.broadcast(queues), same).select("lane", "n", "kind", "queue")
+    earlier = W.partitionBy("kind", "queue").orderBy("lane").rowsBetween(W.unboundedPreceding, -1)
+    starts = saved(numbered.select("lane", "kind", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lane_begin")),
                    "token-lane-starts")
-    shares = targets and [targets.get(name, 0.0) for name in names]
+    schedules, windows = [], 0
+    for names, totals in kinds.values():
+        schedules.append((windows, Nest(stretches(totals, targets and [targets.get(name, 0.0) for name in names]))))
+        windows += -(-sum(totals) // WINDOW)
     placed = (lookup_join(tokens, starts, "lane", "inner")
-              .select("doc_id", "queue", (F.col("lane_begin") + F.col("before")).alias("begin"), "n_tokens", "ids"))
+              .select("doc_id", "kind", "queue", (F.col("lane_begin") + F.col("before")).alias("begin"), "n_tokens", "ids"))
     return map_batches(
-        placed, _pack(Nest(stretches(totals or [0], shares))),
+        placed, _pack(schedules),
         "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
