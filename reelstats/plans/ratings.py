@@ -10,6 +10,8 @@ of checked size or else salts the hot movies of a shuffle join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -178,17 +180,24 @@ WHERE r.rating IS NOT NULL GROUP BY 1, 2
 """
 
 
+#: Ratings for each task that adds up the windows of :func:`trending_movies_weekly`.
+WINDOW_TASK_ROWS = 250_000
+
+
 def trending_movies_weekly(ratings: DataFrame, top: int = 3, days: int = 7) -> DataFrame:
     """Top movies of every ``days``-day window of event time, one window per UTC midnight.
 
     Ratings are first counted per (day, movie); each daily count then feeds
     the ``days`` windows that contain its day, so the expansion works on the
-    daily totals, not on rating rows.
+    daily totals, not on rating rows.  The totals are dealt out by movie first,
+    to more tasks the more ratings there are: each task adds up the windows of
+    its own movies, and only its best ``top`` of a window leave it.
     """
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(ratings.count() / WINDOW_TASK_ROWS))
     daily = (ratings.groupBy(F.floor(F.col("timestamp") / F.lit(SECONDS_PER_DAY)).cast("int").alias("day"),
                              "movieId")
              .agg(F.count(F.lit(1)).alias("n")))
-    windows = (daily.select("movieId", "n", F.explode(
+    windows = (daily.repartition(tasks, "movieId").select("movieId", "n", F.explode(
                    F.sequence(F.col("day") - F.lit(days - 1), F.col("day"))).alias("start"))
                .groupBy("start", "movieId").agg(F.sum("n").alias("rating_count")))
     ranked = top_k_per_group(windows, ["start"], [F.desc("rating_count"), F.asc("movieId")], top)

@@ -75,6 +75,15 @@ def test_top_k_per_group_limits_before_the_shuffle(cat):
     assert "Exchange" in text[first_limit:text.index("Scan parquet")]
 
 
+def test_weekly_windows_get_more_tasks_for_more_ratings(cat, monkeypatch):
+    monkeypatch.setattr(ratings, "WINDOW_TASK_ROWS", 10**9)
+    few = ratings.trending_movies_weekly(cat.ratings)
+    monkeypatch.setattr(ratings, "WINDOW_TASK_ROWS", cat.ratings.count() // 50)
+    many = ratings.trending_movies_weekly(cat.ratings)
+    assert "hashpartitioning(movieId" in plan_text(many) and ", 51)" in plan_text(many) and ", 51)" not in plan_text(few)
+    assert few.exceptAll(many).count() == 0 == many.exceptAll(few).count()
+
+
 def test_hot_keys_are_salted(spark):
     from pyspark.sql import functions as F
     big = spark.range(20000).select((F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id"))).alias("movieId"),
