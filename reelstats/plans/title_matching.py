@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,26 @@ def _shortened(name: str) -> Column:
                                      F.transform(F.sequence(F.lit(1), F.greatest(F.char_length(name), F.lit(1))), cut)))
 
 
+#: Names, typed and known, for each task that compares their shortened forms.
+NAMES_PER_TASK = 20_000
+
+
+def close_names(typed: DataFrame, movies: DataFrame) -> DataFrame:
+    """(year, asked, name, movieId, errors): typed names and names of movies that differ by one character at most.
+
+    A name has many shortened forms, so these are dealt to more tasks the more
+    names there are.
+    """
+    tasks = max(typed.sparkSession.sparkContext.defaultParallelism, math.ceil((typed.count() + movies.count()) / NAMES_PER_TASK))
+    forms = lambda names, name: names.withColumn("form", F.explode(_shortened(name))).repartition(tasks, "year", "form")
+    known = (movies.select("movieId", film_name().alias("name"), release_year().alias("year"))
+             .where("year is not null and name <> ''").groupBy("year", "name").agg(F.min("movieId").alias("movieId")))
+    asked = (typed.select("year", F.lower("typed_name").alias("asked")).where("year is not null and asked is not null")
+             .distinct())
+    return (forms(asked, "asked").join(forms(known, "name"), ["year", "form"]).drop("form")
+            .withColumn("errors", F.levenshtein("asked", "name", 1)).where("errors >= 0"))
+
+
 def match_titles(typed: DataFrame, movies: DataFrame) -> DataFrame:
     """``typed`` (``typed_name``, ``year``, any other columns) with the ``movieId`` that it means, or null.
 
@@ -34,14 +56,7 @@ def match_titles(typed: DataFrame, movies: DataFrame) -> DataFrame:
     is typed, and only with names that share a shortened form.
     """
     entry = lambda name: F.concat_ws(":", "year", name)
-    known = (movies.select("movieId", film_name().alias("name"), release_year().alias("year"))
-             .where("year is not null and name <> ''").groupBy("year", "name").agg(F.min("movieId").alias("movieId")))
-    asked = (typed.select("year", F.lower("typed_name").alias("asked")).where("year is not null and asked is not null")
-             .distinct())
-    pairs = (asked.withColumn("form", F.explode(_shortened("asked")))
-             .join(known.withColumn("form", F.explode(_shortened("name"))), ["year", "form"])
-             .withColumn("errors", F.levenshtein("asked", "name", 1)).where("errors >= 0"))
-    best = (pairs.groupBy(entry("asked").alias("_entry"))
+    best = (close_names(typed, movies).groupBy(entry("asked").alias("_entry"))
             .agg(F.min_by("movieId", F.struct("errors", "movieId")).alias("movieId")).checkpoint(eager=True))
     rows = typed.withColumn("_entry", F.when(F.col("year").isNotNull(), entry(F.lower("typed_name"))))
     return lookup_join(rows, best, "_entry", "left").select(*typed.columns, "movieId")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelstats.plans import edition
+from reelstats.plans import edition, title_matching
 from reelstats.plans.title_matching import match_titles
 from reelstats.sources.tables import SCHEMAS, Catalog
 from tests.compare import assert_same_rows, duckdb_result
@@ -23,6 +23,15 @@ def test_one_wrong_missing_or_added_character(spark):
     assert {r["record_id"]: r["movieId"] for r in found.collect()} == {i: movie for i, (_, _, movie) in enumerate(typed)}
 
 
+def test_more_names_are_compared_by_more_tasks(spark, monkeypatch):
+    movies = spark.range(300).selectExpr("id AS movieId", "concat('Film number ', id, ' (1995)') AS title", "'Drama' AS genres")
+    typed = spark.range(300).selectExpr("concat('film numbr ', id) AS typed_name", "1995 AS year")
+    monkeypatch.setattr(title_matching, "NAMES_PER_TASK", 10)
+    pairs = title_matching.close_names(typed, movies)
+    assert pairs._jdf.queryExecution().executedPlan().toString().count(", 60), REPARTITION_BY_NUM") == 2
+    assert pairs.where("errors = 1").select("asked").distinct().count() == 300
+
+
 @pytest.mark.parametrize("scale", ["sf_mid", "odd_dir"])
 def test_edition_counts_match_sql(spark, scale, request):
     folder = request.getfixturevalue(scale)
