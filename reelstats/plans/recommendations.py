@@ -26,8 +26,7 @@ def movies_liked_together(ratings: DataFrame, min_rating: float = 4.0, min_users
     shared_root(ratings.sparkSession)   # makes sure a checkpoint folder is set
     likes = latest_ratings(ratings).where(F.col("rating") >= min_rating).select("userId", "movieId").checkpoint(eager=True)
     sizes = likes.groupBy("movieId").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_users).checkpoint(eager=True)
-    shared = (shared_counts(lookup_join(likes, sizes.select("movieId"), "movieId"), "userId", "movieId")
-              .where(F.col("n") >= min_users))
+    shared = shared_counts(lookup_join(likes, sizes.select("movieId"), "movieId"), "userId", "movieId", min_users)
     for side in "ab":
         shared = shared.join(sizes.select(F.col("movieId").alias(side), F.col("size").alias(f"size_{side}")), side)
     pairs = shared.select("a", "b", "n", (F.col("n") / (F.col("size_a") + F.col("size_b") - F.col("n"))).alias("similarity"))

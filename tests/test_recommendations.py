@@ -73,3 +73,14 @@ def test_short_catalogs_and_users_who_rated_everything(spark):
         F.sort_array(F.collect_list(F.struct("rank", "movieId"))).alias("own")).collect()
     assert {r["userId"]: [(x["rank"], x["movieId"]) for x in r["own"]] for r in found} == {
         2: [(i, i) for i in range(1, 11)], 3: [(i, i) for i in range(1, 11)]}  # movie 0 has the lowest mean
+
+
+def test_only_frequent_pairs_leave_their_task(spark, monkeypatch):
+    """Every group holds item 1000, which is the last in all lists and so has no pairs of its own to count."""
+    monkeypatch.setattr(cooccurrence, "SLICE_ITEMS", 5)
+    rng = np.random.default_rng(5)
+    groups = {g: {1000, *rng.integers(0, 30, 6).tolist()} for g in range(60)}
+    count = Counter(pair for items in groups.values() for pair in combinations(sorted(items), 2))
+    rows = spark.createDataFrame([(g, i) for g, items in groups.items() for i in items], "g long, i long")
+    got = {(r["a"], r["b"]): r["n"] for r in cooccurrence.shared_counts(rows, "g", "i", 4).collect()}
+    assert got == {pair: n for pair, n in count.items() if n >= 4} and len(got) < len(count)
