@@ -56,7 +56,7 @@ FROM genome_tags t LEFT JOIN (
 
 
 def similar_movies_genome(genome_scores: DataFrame, k: int = 10,
-                          block_rows: int = 2048) -> DataFrame:
+                          block_rows: int = 8192) -> DataFrame:
     """For every genome movie, the ``k`` movies with the most similar relevance profile.
 
     Similarity is the cosine of the two profiles over all tags (a missing tag

@@ -215,3 +215,14 @@ def test_normalization_of_control_and_space_characters(spark):
     df = spark.createDataFrame([(t,) for t in texts], "tag string")
     got = [r[0] for r in df.select(normalize_tag("tag")).collect()]
     assert got == [_norm(t) for t in texts]
+
+
+def test_ties_within_and_across_strips_of_a_block(spark, monkeypatch):
+    """Similarities are held for three rows at a time; ties go to the smaller id."""
+    from reelstats.operators import similarity
+    monkeypatch.setattr(similarity, "STRIP_ROWS", 3)
+    rows = [(m, t, float((m * t) % 4)) for m in range(40) for t in range(1, 4)]
+    df = spark.createDataFrame(rows, "movieId long, tagId long, relevance double")
+    got = {(r.movieId, r.rank): r.similar_movieId for r in gn.similar_movies_genome(df, 3, block_rows=10).collect()}
+    assert [got[0, r] for r in (1, 2, 3)] == [1, 2, 3]   # an all-zero profile is equally far from all others
+    assert [got[5, r] for r in (1, 2, 3)] == [1, 9, 13]
