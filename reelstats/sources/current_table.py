@@ -55,8 +55,10 @@ class CurrentRatingsTable:
 
     def _record(self, label: str, supersedes: list[str]) -> None:
         # Appending one small file is the commit point of a merge or compaction.
-        (self.spark.createDataFrame([(label, supersedes)], "label string, supersedes array<string>")
-         .coalesce(1).write.mode("append").json(self._progress))
+        # The row is built from literals, which needs no Python worker.
+        (self.spark.range(1, numPartitions=1)
+         .select(F.lit(label).alias("label"), F.array(*map(F.lit, supersedes)).cast("array<string>").alias("supersedes"))
+         .write.mode("append").json(self._progress))
 
     def merged_labels(self) -> set[str]:
         """Labels of every batch merged so far, including those folded into a snapshot."""
@@ -73,12 +75,20 @@ class CurrentRatingsTable:
 
         ``known`` may pass the already merged labels to save reading the log.
         """
+        self.write_part(batch, label)
+        if label not in (self.merged_labels() if known is None else known):
+            self.add_part(label)
+
+    def write_part(self, batch: DataFrame, label: str) -> None:
+        """Write the part of ``batch``; a new part counts only once :meth:`add_part` has recorded it."""
         if "=" in label or "/" in label:
             raise ValueError("a batch label may not contain '=' or '/'")
         (latest_per_key(batch.select(*COLUMNS))
          .write.mode("overwrite").parquet(f"{self.root}/part={label}"))
-        if label not in (self.merged_labels() if known is None else known):
-            self._record(label, [])
+
+    def add_part(self, label: str) -> None:
+        """Make a written part count, which completes its merge."""
+        self._record(label, [])
 
     def read(self) -> DataFrame:
         """The current table: one row per (userId, movieId)."""
@@ -88,7 +98,8 @@ class CurrentRatingsTable:
             return latest_per_key(self.spark.createDataFrame([], SCHEMAS["ratings"]))
         parts = (self.spark.read.schema(schema).parquet(self.root)
                  .filter(F.col("part").isin(sorted(labels))))
-        return latest_per_key(parts.select(*COLUMNS))
+        # A part holds a pair once, so reducing the rows before the shuffle would only sort them in vain.
+        return latest_per_key(parts.select(*COLUMNS).repartition(*KEY))
 
     def compact(self, label: str) -> None:
         """Fold the active parts into one snapshot part named ``label``.

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelstats.plans.ratings import dedup_ratings, latest_ratings
 from reelstats.plans.reports import genres_by_rating, movies_tagged_count
+from reelstats.sources import current_table
 from reelstats.sources.current_table import CurrentRatingsTable
 from reelstats.sources.tables import SCHEMAS, Catalog
 from reelstats.streaming import feeds, jobs
@@ -122,6 +125,32 @@ def test_merging_batches_twice_or_resuming_changes_nothing(spark, odd_ratings, s
     assert table.merged_labels() >= {f"b{i}" for i in range(7)}
 
 
+def test_batches_are_written_together(spark, scratch, monkeypatch):
+    """The first batch waits until the second one is being written too."""
+    both, calls, reduce_rows = threading.Barrier(2, timeout=60), itertools.count(), current_table.latest_per_key
+
+    def meet(rows):
+        if next(calls) < 2:
+            both.wait()
+        return reduce_rows(rows)
+
+    monkeypatch.setattr(current_table, "latest_per_key", meet)
+    batches = [(f"b{i}", spark.createDataFrame([(1, 1, float(i), i), (i, 2, 1.0, 5)], SCHEMAS["ratings"])) for i in range(6)]
+    got = merge_batches(CurrentRatingsTable(spark, scratch), batches)
+    assert sorted(map(tuple, got.collect())) == sorted([(1, 1, 5.0, 5)] + [(i, 2, 1.0, 5) for i in range(6)])
+
+
+def test_no_batch_joins_the_table_before_an_earlier_one(spark, scratch):
+    row = lambda i: spark.createDataFrame([(i, 1, 3.0, i)], SCHEMAS["ratings"])
+    batches = [(f"b{i}", row(i)) for i in range(4)]
+    broken = row(1).withColumn("rating", F.raise_error(F.lit("unreadable")).cast("double"))
+    table = CurrentRatingsTable(spark, scratch)
+    with pytest.raises(Exception, match="unreadable"):
+        merge_batches(table, [batches[0], ("b1", broken), *batches[2:]])
+    assert table.merged_labels() == {"b0"} and table.read().count() == 1
+    assert merge_batches(table, batches).count() == 4      # goes on at b1
+
+
 def test_empty_table_reads_empty(spark, scratch):
     table = CurrentRatingsTable(spark, os.path.join(scratch, "none"))
     assert table.read().count() == 0
